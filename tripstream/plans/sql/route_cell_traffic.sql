@@ -32,9 +32,9 @@ ends AS (
 o AS (
   SELECT ride_id,
          CASE WHEN x1 > x2 THEN x2 ELSE x1 END AS ax, CASE WHEN x1 > x2 THEN y2 ELSE y1 END AS ay,
-         CASE WHEN x1 > x2 THEN x1 ELSE x2 END AS bx, CASE WHEN x1 > x2 THEN y1 ELSE y2 END AS by
+         CASE WHEN x1 > x2 THEN x1 ELSE x2 END AS ex, CASE WHEN x1 > x2 THEN y1 ELSE y2 END AS ey
   FROM ends),
-g AS (SELECT ride_id, ax, ay, bx - ax AS dx, by - ay AS dy, abs(by - ay) / ((bx - ax) + 1e-8) AS m FROM o),
+g AS (SELECT ride_id, ax, ay, ex - ax AS dx, ey - ay AS dy, abs(ey - ay) / ((ex - ax) + 1e-8) AS m FROM o),
 cols AS (SELECT ride_id, ax, ay, dx, dy, m, unnest(range(0, dx + 1)) AS i FROM g),
 spans AS (
   SELECT ride_id, ax, ay, dx, dy, i,
