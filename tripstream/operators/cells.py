@@ -88,48 +88,53 @@ def hourly_top_pickup_cell(rides: DataFrame) -> DataFrame:
     return top_per_window(per_cell, key="start_cell", score="pickups").select("window_end", "start_cell", "pickups")
 
 
-ROUTE_CELLS_SQL = """
-flatten(transform(
-  transform(sequence(0, _r.dx), i -> named_struct(
-    'i', i,
-    'lo', if(i = 0, 0, cast(floor((((i - 1) + 0.5D) * _r.m - 0.5D) + 0.05D) as int) + 1),
-    'hi', if(i = _r.dx, abs(_r.dy), cast(floor(((i + 0.5D) * _r.m - 0.5D) - 0.05D) as int) + 1))),
-  c -> transform(
-    sequence(c.lo, if(c.i = _r.dx, c.hi, greatest(c.lo, c.hi))),
-    j -> (_r.x + c.i) + 250 * (_r.y + signum(_r.dy) * j))))
-"""
-
+def route_cells(starts: DataFrame) -> DataFrame:
+    """Expand (ride_id, x1, y1, x2, y2) grid ends into one row per cell on the straight route.
 
-def route_cells(x1, y1, x2, y2):
-    """Cells on the straight route between two grid cells, walking west to east.
-
-    Returns ``(cells, packed)``: select ``packed.alias("_r")`` first, then
-    ``cells`` is the array of cell numbers.  For column ``i`` of ``0..dx``
-    the route covers row offsets ``lo..hi`` (signed like ``dy``), with
+    The route walks west to east.  For column ``i`` of ``0..dx`` it covers
+    row offsets ``lo..hi`` (signed like ``dy``), with
     ``m = |dy| / (dx + 1e-8)``, ``a(i) = (i + 0.5) * m - 0.5``, ``lo = 0``
     for the first column else ``floor(a(i-1) + 0.05) + 1``, and ``hi = |dy|``
     for the last column else ``max(lo, floor(a(i) - 0.05) + 1)``.  Both
-    directions of a diagonal are walked the same way.
+    directions of a diagonal are walked the same way.  Two ``explode`` steps
+    (columns, then rows) keep the arithmetic in generated code.
     """
-    swap = x1 > x2
-    ax = F.when(swap, x2).otherwise(x1)
-    ay = F.when(swap, y2).otherwise(y1)
-    bx = F.when(swap, x1).otherwise(x2)
-    by = F.when(swap, y1).otherwise(y2)
-    dx = (bx - ax).cast("int")
-    dy = (by - ay).cast("int")
-    packed = F.struct(
-        ax.cast("int").alias("x"),
-        ay.cast("int").alias("y"),
-        dx.alias("dx"),
-        dy.alias("dy"),
-        (F.abs(dy).cast("double") / (dx.cast("double") + F.lit(1e-8))).alias("m"),
+    swap = F.col("x1") > F.col("x2")
+    ends = starts.select(
+        "ride_id",
+        F.when(swap, F.col("x2")).otherwise(F.col("x1")).alias("ax"),
+        F.when(swap, F.col("y2")).otherwise(F.col("y1")).alias("ay"),
+        F.when(swap, F.col("x1")).otherwise(F.col("x2")).alias("bx"),
+        F.when(swap, F.col("y1")).otherwise(F.col("y2")).alias("by"),
+    ).select(
+        "ride_id",
+        "ax",
+        "ay",
+        (F.col("bx") - F.col("ax")).alias("dx"),
+        (F.col("by") - F.col("ay")).alias("dy"),
+    ).withColumn("m", F.abs("dy").cast("double") / (F.col("dx").cast("double") + F.lit(1e-8)))
+
+    def a(k):
+        return (k + F.lit(0.5)) * F.col("m") - F.lit(0.5)
+
+    i = F.col("i")
+    columns = ends.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("dx"))).alias("i"))
+    lo = F.when(i == 0, F.lit(0).cast("long")).otherwise(F.floor(a(i - 1) + F.lit(0.05)) + 1)
+    spans = columns.withColumn("lo", lo).withColumn(
+        "hi",
+        F.when(i == F.col("dx"), F.abs("dy")).otherwise(F.greatest(F.col("lo"), F.floor(a(i) - F.lit(0.05)) + 1)),
     )
-    return F.expr(ROUTE_CELLS_SQL), packed
+    rows = spans.select("ride_id", "ax", "ay", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("j"))
+    cell = F.col("ax") + F.col("i") + F.lit(geo.CELLS_PER_ROW) * (F.col("ay") + F.signum("dy").cast("long") * F.col("j"))
+    return rows.select("ride_id", cell.cast("int").alias("cell"))
 
 
 def route_cell_traffic(rides: DataFrame) -> DataFrame:
-    """For every grid cell, the number of distinct rides whose route passes through it."""
+    """For every grid cell, the number of distinct rides whose route passes through it.
+
+    A route visits each cell once, so counting route rows per cell counts
+    distinct rides; the count is partial-aggregated before the shuffle.
+    """
     starts = city_starts(rides).select(
         "ride_id",
         geo.grid_x("start_lon").alias("x1"),
@@ -137,11 +142,7 @@ def route_cell_traffic(rides: DataFrame) -> DataFrame:
         geo.grid_x("end_lon").alias("x2"),
         geo.grid_y("end_lat").alias("y2"),
     )
-    cells_expr, packed = route_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    walked = starts.select("ride_id", packed.alias("_r")).select(
-        "ride_id", F.explode(F.array_distinct(cells_expr)).alias("cell")
-    )
-    return walked.groupBy(F.col("cell").cast("int").alias("cell")).agg(F.count(F.lit(1)).alias("rides"))
+    return route_cells(starts).groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
 
 
 def minutes_by_start_cell(rides: DataFrame) -> DataFrame:

@@ -39,8 +39,15 @@ def earliest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in fields]).select(*df.columns)
 
 
-def latest_fares(fares: DataFrame) -> DataFrame:
-    """A ride's fare: the fare row that arrived last (tie: greatest total_fare)."""
+def latest_fares(fares: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """A ride's fare: the fare row that arrived last (tie: greatest total_fare).
+
+    ``columns`` narrows the result (and the shuffled rows) to the fields a
+    job needs besides ride_id; by default all fare columns are kept.
+    """
+    if columns is not None:
+        keep = ["ride_id", "arrived_at", "total_fare"] + [c for c in columns if c not in ("ride_id", "arrived_at", "total_fare")]
+        fares = fares.select(*keep)
     return latest_rows(fares, ["ride_id"], ["arrived_at", "total_fare"])
 
 

@@ -6,6 +6,7 @@ Each entry maps a job name to a function ``(spark, data_dir) -> DataFrame``.
 from __future__ import annotations
 
 from tripstream.plans import demos, feeds, labs, reports
+from tripstream.streaming import jobs as streams
 
 JOBS = {
     "ride_cleansing_job": labs.ride_cleansing_job,
@@ -75,4 +76,9 @@ JOBS = {
     "driver_idle_sessions": reports.driver_idle_sessions,
     "rides_in_event_order": reports.rides_in_event_order,
     "hourly_active_drivers_approx": reports.hourly_active_drivers_approx,
+    "running_ride_count_stream": streams.running_ride_count_stream,
+    "rides_with_fares_stream": streams.rides_with_fares_stream,
+    "hourly_top_driver_stream": streams.hourly_top_driver_stream,
+    "long_ride_alerts_stream": streams.long_ride_alerts_stream,
+    "long_ride_alerts_eager": streams.long_ride_alerts_eager,
 }

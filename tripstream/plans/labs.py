@@ -30,7 +30,7 @@ def rides_and_fares_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def hourly_top_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour of fares, the driver with the largest tip total (ties: lowest id)."""
-    fares = dedup.latest_fares(read_fares(spark, data_dir))
+    fares = dedup.latest_fares(read_fares(spark, data_dir), ["driver_id", "start_time", "tip"])
     return windows.top_per_window(windows.hourly_tips(fares))
 
 

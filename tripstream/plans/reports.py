@@ -19,8 +19,12 @@ NEAR_POINT_LAT = 40.75
 NEAR_RADIUS_KM = 1.5
 
 
-def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.latest_fares(read_fares(spark, data_dir))
+TIP_FIELDS = ["driver_id", "start_time", "tip"]
+
+
+def _fares(spark: SparkSession, data_dir: str, columns=TIP_FIELDS) -> DataFrame:
+    """Each ride's last-arrived fare, narrowed to ``columns``."""
+    return dedup.latest_fares(read_fares(spark, data_dir), columns)
 
 
 # ---- fares -----------------------------------------------------------------
@@ -44,11 +48,11 @@ def daily_top_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.daily_driver_earnings(_fares(spark, data_dir))
+    return windows.daily_driver_earnings(_fares(spark, data_dir, TIP_FIELDS + ["tolls"]))
 
 
 def hourly_tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.hourly_tips_by_payment_type(_fares(spark, data_dir))
+    return windows.hourly_tips_by_payment_type(_fares(spark, data_dir, TIP_FIELDS + ["payment_type"]))
 
 
 def unmatched_fares(spark: SparkSession, data_dir: str) -> DataFrame:

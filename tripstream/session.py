@@ -53,3 +53,22 @@ def local_session(app: str = "tripstream", cores: int | None = None,
     spark.sparkContext.setLogLevel("ERROR")
     shared_dir(spark)
     return spark
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through the cluster file system (local, HDFS, object stores)."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def ensure_dir(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) on the cluster file system if missing."""
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+    return path
