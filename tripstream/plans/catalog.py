@@ -81,4 +81,5 @@ JOBS = {
     "hourly_top_driver_stream": streams.hourly_top_driver_stream,
     "long_ride_alerts_stream": streams.long_ride_alerts_stream,
     "long_ride_alerts_eager": streams.long_ride_alerts_eager,
+    "rides_and_fares_restart": streams.rides_and_fares_restart,
 }

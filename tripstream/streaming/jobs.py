@@ -286,3 +286,83 @@ def long_ride_alerts_stream(spark: SparkSession, data_dir: str, slices: int = 4)
 def long_ride_alerts_eager(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Alerts with the moment they are raised: the END's time for a long ride, else the timer's."""
     return _alert_stream(spark, data_dir, "long_ride_alerts_eager", slices).select("ride_id", "alerted_at", "reason")
+
+
+# ---- restartable enrichment -------------------------------------------------------------
+
+def _latest_pairs_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Streaming aggregation keeping each ride's last-arrived START and fare."""
+    start_row = F.struct(F.col("arrived_at").alias("_arr"), F.col("event_time").alias("_t"),
+                         *[F.col(c).alias(c) for c in START_COLUMNS])
+    fare_row = F.struct(F.col("arrived_at").alias("_arr"), F.col("total_fare").alias("_tot"),
+                        *[F.col(c).alias(c) for c in FARE_PAIR_COLUMNS])
+    null_fare = F.lit(None).cast(
+        "struct<_arr:timestamp,_tot:float,taxi_id:bigint,driver_id:bigint,start_time:timestamp,"
+        "payment_type:string,tip:float,tolls:float,total_fare:float>"
+    )
+    null_start = F.lit(None).cast(
+        "struct<_arr:timestamp,_t:timestamp,event_time:timestamp,start_lon:float,start_lat:float,end_lon:float,"
+        "end_lat:float,passenger_cnt:smallint,taxi_id:bigint,driver_id:bigint>"
+    )
+    s = rides.where(F.col("is_start") & F.col("event_time").isNotNull()).select(
+        "ride_id", start_row.alias("s"), null_fare.alias("f"))
+    f = fares.select("ride_id", null_start.alias("s"), fare_row.alias("f"))
+    return s.unionByName(f).groupBy("ride_id").agg(F.max("s").alias("s"), F.max("f").alias("f"))
+
+
+def rides_and_fares_restart(spark: SparkSession, data_dir: str, slices: int = 4, stop_after: int | None = None) -> DataFrame:
+    """The ride/fare enrichment as a named, checkpointed stream that is stopped and restarted.
+
+    Each micro-batch upserts the changed pairs into a change table keyed by
+    batch id; the current pair of a ride is its latest change, so a later
+    correction replaces the ride's row.  The query is stopped after
+    ``stop_after`` slices and restarted from its checkpoint: the state store
+    and the offset/commit logs make it resume where it stopped, and
+    rewriting a batch's folder keeps a replayed batch from duplicating rows.
+    """
+    base = _landing(spark, "rides_and_fares_restart", "rides", "fares")
+    stop_after = slices // 2 if stop_after is None else stop_after
+
+    def start_query():
+        rides = spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/rides")
+        fares = spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/fares")
+        latest = _latest_pairs_stream(rides, fares)
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            pairs = batch.where(F.col("s").isNotNull() & F.col("f").isNotNull())
+            pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{base}/changes/batch_id={batch_id}"
+            )
+
+        return (
+            latest.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", f"{base}/checkpoint").queryName("rides_and_fares").start()
+        )
+
+    running = {"q": start_query()}
+
+    def maybe_restart(index: int) -> None:
+        if index == stop_after:
+            running["q"].stop()
+            running["q"] = start_query()
+
+    class _Current:
+        def processAllAvailable(self):
+            running["q"].processAllAvailable()
+
+    try:
+        replay(
+            [Feed(read_rides(spark, data_dir), f"{base}/rides"), Feed(read_fares(spark, data_dir), f"{base}/fares")],
+            [[_Current()]],
+            slices,
+            before_each=maybe_restart,
+        )
+    finally:
+        running["q"].stop()
+    changes = spark.read.parquet(f"{base}/changes")
+    latest = changes.groupBy("ride_id").agg(F.max_by(F.struct("s", "f"), "batch_id").alias("p"))
+    return latest.select(
+        "ride_id",
+        *[F.col(f"p.s.{c}").alias(c) for c in START_COLUMNS],
+        *[F.col(f"p.f.{c}").alias(f"fare_{c}") for c in FARE_PAIR_COLUMNS],
+    )
