@@ -11,23 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripstream.operators.joins import START_COLUMNS, FARE_PAIR_COLUMNS
 from tripstream.operators.watermarks import hour_closed
 from tripstream.schemas import FARE_EVENTS, RIDE_EVENTS
 from tripstream.session import ensure_dir, run_dir
 from tripstream.sources import read_fares, read_rides
+from tripstream.streaming.alerts import RideAlertBatches
 from tripstream.streaming.replay import Feed, replay
 from tripstream.streaming.tagging import END_FOLDER, tag_stream, tagged_rows_path
 
 # Event time of the end-of-input control row: far beyond any real event, inside pandas range.
 END_OF_INPUT = dt.datetime(2200, 1, 1)
-TWO_HOURS_MS = 2 * 3600 * 1000
 
 
 def _with_watermark_schema(schema: T.StructType) -> T.StructType:
@@ -162,120 +160,24 @@ def hourly_top_driver_stream(spark: SparkSession, data_dir: str, slices: int = 4
 
 # ---- long-ride alerts, streaming ---------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("ride_id", T.LongType()),
-        T.StructField("alerted_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-RIDE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("s", T.LongType()),
-        T.StructField("s_arr", T.LongType()),
-        T.StructField("e", T.LongType()),
-        T.StructField("e_arr", T.LongType()),
-        T.StructField("e_wm", T.LongType()),
-        T.StructField("done", T.BooleanType()),
-    ]
-)
-
-
-def _ms(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1_000_000) if not isinstance(ts, int) else ts
-
-
-def ride_alert_state(limit_ms: int = TWO_HOURS_MS, retention_ms: int = 24 * 3600 * 1000):
-    """The per-ride state function for ``applyInPandasWithState``.
-
-    State: the first START (time, arrival), the first END (time, arrival,
-    watermark on arrival) and whether the ride was decided.  A ride alerts
-    when its END shows more than ``limit`` after the START, when the END
-    arrived after the START but only once the watermark had passed
-    ``START + limit`` (the timer would have fired first), or when the
-    event-time timer at ``START + limit`` fires with no END.  A decided
-    ride is forgotten ``retention`` after its START.
-    """
-
-    def handle(key, batches, state):
-        ride_id = int(key[0])
-        s = s_arr = e = e_arr = e_wm = None
-        done = False
-        if state.exists:
-            s, s_arr, e, e_arr, e_wm, done = state.get
-        if state.hasTimedOut:
-            if not done and s is not None and e is None:
-                done = True
-                state.update((s, s_arr, e, e_arr, e_wm, done))
-                state.setTimeoutTimestamp(max(s + retention_ms, state.getCurrentWatermarkMs() + 1))
-                yield pd.DataFrame({"ride_id": [ride_id], "alerted_at": [pd.Timestamp(s + limit_ms, unit="ms")],
-                                    "reason": ["timer"]})
-                return
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["event_time"].notna()]
-        rows = rows.sort_values(["arrived_at", "is_start", "event_time"], ascending=[True, False, True], kind="stable")
-        for r in rows.itertuples(index=False):
-            t = pd.Timestamp(r.event_time).value // 1000
-            arr = pd.Timestamp(r.arrived_at).value // 1000
-            if r.is_start and s is None:
-                s, s_arr = t, arr
-            elif not r.is_start and e is None:
-                e, e_arr = t, arr
-                e_wm = None if pd.isna(r.watermark) else pd.Timestamp(r.watermark).value // 1000
-        out = None
-        limit_us = limit_ms * 1000
-        if not done and s is not None and e is not None:
-            done = True
-            if e - s > limit_us:
-                out = ("long", (e // 1000))
-            elif e_arr > s_arr and e_wm is not None and e_wm >= s + limit_us:
-                out = ("timer", (s + limit_us) // 1000)
-        state.update((s, s_arr, e, e_arr, e_wm, done))
-        watermark = state.getCurrentWatermarkMs()
-        if s is not None:
-            due = (s // 1000) + (retention_ms if done else limit_ms)
-            state.setTimeoutTimestamp(max(due, watermark + 1))
-        if out is not None:
-            yield pd.DataFrame({"ride_id": [ride_id], "alerted_at": [pd.Timestamp(out[1], unit="ms")],
-                                "reason": [out[0]]})
-
-    return handle
-
-
 def _alert_stream(spark: SparkSession, data_dir: str, name: str, slices: int) -> DataFrame:
     base = _landing(spark, name)
-    tag = tag_stream(
-        spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing"),
-        f"{base}/tagged", f"{base}/ck_tag", "event_time", 60.0, f"{name}_watermarks",
-    )
-    tagged = spark.readStream.schema(_with_watermark_schema(RIDE_EVENTS)).parquet(f"{tagged_rows_path(f'{base}/tagged')}/*")
-    clock = F.coalesce(F.col("watermark"), F.lit(dt.datetime(1970, 1, 2)).cast("timestamp"))
-    events = tagged.where(F.col("event_time").isNotNull()).withColumn("clock", clock).withWatermark("clock", "1 millisecond")
-    alerts = events.select("ride_id", "is_start", "event_time", "arrived_at", "watermark", "clock").groupBy(
-        "ride_id"
-    ).applyInPandasWithState(
-        ride_alert_state(), ALERT_SCHEMA, RIDE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    handler = RideAlertBatches(f"{base}/job")
     q = (
-        alerts.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
-        .option("checkpointLocation", f"{base}/ck_alerts").queryName(name).start()
+        spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing")
+        .writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint").queryName(name).start()
     )
     try:
-        replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[tag], [q]], slices)
-        end = _end_marker(spark, _with_watermark_schema(RIDE_EVENTS), {
-            "ride_id": -1, "is_start": False, "event_time": END_OF_INPUT, "driver_id": -1, "taxi_id": -1,
-            "arrived_at": END_OF_INPUT, "watermark": END_OF_INPUT,
+        replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[q]], slices)
+        end = _end_marker(spark, RIDE_EVENTS, {
+            "ride_id": -1, "is_start": True, "event_time": END_OF_INPUT, "driver_id": -1, "taxi_id": -1,
+            "arrived_at": END_OF_INPUT,
         })
-        end.write.mode("overwrite").parquet(f"{tagged_rows_path(f'{base}/tagged')}/{END_FOLDER}")
+        end.write.mode("append").parquet(f"{base}/landing")
         q.processAllAvailable()
     finally:
-        tag.stop()
         q.stop()
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/job/alerts").where(F.col("ride_id") != -1)
 
 
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
