@@ -45,7 +45,9 @@ def city_starts(rides: DataFrame) -> DataFrame:
     Columns: ride_id, event_time, driver_id, start_cell, end_cell, the four
     coordinates.
     """
-    pairs = ride_pairs(rides).where(F.col("start").isNotNull() & geo.ride_in_box(prefix="start."))
+    pairs = ride_pairs(rides, ["start_lon", "start_lat", "end_lon", "end_lat", "driver_id"]).where(
+        F.col("start").isNotNull() & geo.ride_in_box(prefix="start.")
+    )
     return pairs.select(
         "ride_id",
         F.col("start.event_time").alias("event_time"),

@@ -69,14 +69,17 @@ RIDE_FIELDS = [
 ]
 
 
-def ride_pairs(rides: DataFrame) -> DataFrame:
+def ride_pairs(rides: DataFrame, fields: Sequence[str] = tuple(RIDE_FIELDS)) -> DataFrame:
     """Per ride_id, its START and END as structs (null when absent).
 
     A ride's START is its START row with a non-null event_time that arrived
     last (tie: greatest event_time); its END likewise.  Both come from one
-    aggregation, i.e. one shuffle of the feed by ride_id.
+    aggregation, i.e. one shuffle of the feed by ride_id.  ``fields`` picks
+    the ride columns carried in the structs (event_time is always kept), so
+    a job shuffles only what it uses.
     """
-    row = F.struct(F.col("arrived_at").alias("_arr"), *[F.col(c) for c in RIDE_FIELDS])
+    wanted = [c for c in RIDE_FIELDS if c == "event_time" or c in fields]
+    row = F.struct(F.col("arrived_at").alias("_arr"), *[F.col(c) for c in wanted])
     timed = F.col("event_time").isNotNull()
     agg = rides.groupBy("ride_id").agg(
         F.max(F.when(F.col("is_start") & timed, row)).alias("start"),

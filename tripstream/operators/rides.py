@@ -16,6 +16,7 @@ from tripstream.operators.dedup import earliest_rows, ride_pairs
 from tripstream.operators.prefix import numbered
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
+COORDS = ("start_lon", "start_lat", "end_lon", "end_lat")
 
 
 def _over_limit(start_col: str, end_col: str, limit_us: int):
@@ -29,7 +30,7 @@ def long_ride_alerts(rides: DataFrame, limit_seconds: int = 7200) -> DataFrame:
     its START gives no alert.  End of input closes every ride, so an open
     ride alerts however recent its START.  Column: ride_id.
     """
-    pairs = ride_pairs(rides)
+    pairs = ride_pairs(rides, ["event_time"])
     limit_us = limit_seconds * 1_000_000
     alert = F.col("start").isNotNull() & (
         F.col("end").isNull() | _over_limit("start.event_time", "end.event_time", limit_us)
@@ -37,9 +38,9 @@ def long_ride_alerts(rides: DataFrame, limit_seconds: int = 7200) -> DataFrame:
     return pairs.where(alert).select("ride_id")
 
 
-def alerted_pairs(rides: DataFrame, limit_seconds: int = 7200) -> DataFrame:
-    """Like :func:`long_ride_alerts` but keeping the START and END structs."""
-    pairs = ride_pairs(rides)
+def alerted_pairs(rides: DataFrame, limit_seconds: int = 7200, fields=COORDS) -> DataFrame:
+    """Like :func:`long_ride_alerts` but keeping the START and END structs (with ``fields``)."""
+    pairs = ride_pairs(rides, fields)
     limit_us = limit_seconds * 1_000_000
     alert = F.col("start").isNotNull() & (
         F.col("end").isNull() | _over_limit("start.event_time", "end.event_time", limit_us)
@@ -66,7 +67,7 @@ def completed_rides(rides: DataFrame) -> DataFrame:
 
 def open_ride_events(rides: DataFrame) -> DataFrame:
     """Rides with exactly one of START and END: which one is missing and the other's time and driver."""
-    pairs = ride_pairs(rides)
+    pairs = ride_pairs(rides, ["driver_id"])
     only_start = F.col("start").isNotNull() & F.col("end").isNull()
     only_end = F.col("start").isNull() & F.col("end").isNotNull()
     present = F.when(only_start, F.col("start")).otherwise(F.col("end"))
@@ -109,7 +110,7 @@ def first_ride_per_driver(rides: DataFrame) -> DataFrame:
 
 def hourly_ride_counts(rides: DataFrame) -> DataFrame:
     """Rides started and passengers carried per UTC hour (from each ride's START)."""
-    starts = ride_pairs(rides).where(F.col("start").isNotNull())
+    starts = ride_pairs(rides, ["passenger_cnt"]).where(F.col("start").isNotNull())
     return (
         starts.groupBy(F.window("start.event_time", "1 hour").alias("w"))
         .agg(
@@ -126,13 +127,13 @@ def _start_coords(prefix: str = "start."):
 
 def trip_distance(rides: DataFrame, corrected: bool = False) -> DataFrame:
     """Planar length of each ride (from its START row), in km."""
-    pairs = ride_pairs(rides).where(F.col("start").isNotNull())
+    pairs = ride_pairs(rides, COORDS).where(F.col("start").isNotNull())
     return pairs.select("ride_id", geo.planar_distance_km(*_start_coords(), corrected=corrected).alias("distance_km"))
 
 
 def trip_heading(rides: DataFrame, corrected: bool = False) -> DataFrame:
     """Whole-degree heading of each ride from start to end point."""
-    pairs = ride_pairs(rides).where(F.col("start").isNotNull())
+    pairs = ride_pairs(rides, COORDS).where(F.col("start").isNotNull())
     return pairs.select("ride_id", geo.heading(*_start_coords(), corrected=corrected).alias("heading"))
 
 
@@ -149,7 +150,7 @@ def rides_near_point(rides: DataFrame, lon: float, lat: float, radius_km: float)
 
 def finished_in_box(rides: DataFrame, strictly_after: bool) -> DataFrame:
     """Rides whose START lies in the city box and whose END is after (or at) the START."""
-    pairs = ride_pairs(rides).where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    pairs = ride_pairs(rides, COORDS).where(F.col("start").isNotNull() & F.col("end").isNotNull())
     later = (
         F.col("end.event_time") > F.col("start.event_time")
         if strictly_after

@@ -103,7 +103,7 @@ def merge_ride_pairs(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     Each side keeps its last arrival, so merging is associative and
     idempotent: re-merging a batch leaves the table unchanged.
     """
-    incoming = dedup.ride_pairs(batch)
+    incoming = dedup.ride_pairs(batch, ["driver_id"])
     if current is None:
         return incoming
     both = current.unionByName(incoming)
@@ -130,5 +130,5 @@ def ride_status_upsert(spark: SparkSession, data_dir: str, batches: int = 4, out
             merged = merge_ride_pairs(current, rides.where(in_batch))
             current = write_table(merged, f"{out}/pairs/v{i}")
     if current is None:
-        current = dedup.ride_pairs(rides)
+        current = dedup.ride_pairs(rides, ["driver_id"])
     return write_table(ride_status(current), f"{out}/status")
