@@ -1,17 +1,21 @@
 """The operators applied to stored tables: ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds each table as ``<name>.parquet``.  Tokenizer files are found
-in the folder that the environment variable TOKENIZER_DIR names.
+in the folder that the environment variable TOKENIZER_DIR names, the secret key
+of pseudonyms in PSEUDONYM_KEY (without it, each run draws a new one).
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstream.llm import decontamination, packing, simhash, token_counts
+from tripstream.llm import (
+    cross_entropy, decontamination, language, neighbours, packing, pseudonyms, simhash, token_counts, toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +26,45 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> bytes:
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal numbers, dates and secrets replaced, and how many there were."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(docs, pseudonym_key()).select("doc_id", "private.text", "private.n_replaced")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer each document is to those labelled good than to all documents; lower is better."""
+    good = table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy.cross_entropy_difference(table(spark, data_dir, "documents"), good, tokenizer("word_bpe_49k.json"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page, learnt from the labelled documents, and its probability."""
+    model = language.letter_model(table(spark, data_dir, "documents"))
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = language.page_languages(pages, model, keep=["page_id"])
+    return found.select("row.page_id", "language", "confidence")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them is held out from training by the checksum of their ids."""
+    docs, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), F.expr("crc32(cast(doc_id as string)) % 4 = 2")
+    tagger = toxicity.train(docs, table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs, tagger)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"), "toxicity.spans")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), end_id=1, capacity=2048)
