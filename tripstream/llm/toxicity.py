@@ -71,11 +71,12 @@ class ToxicTagger:
     """The trained field.  Learns from texts with document labels.
 
     A word of a toxic text is labelled toxic if it, or its beginning or end,
-    turns up in a far larger share of toxic texts than of others.  Words come
-    in stretches of up to ``stretch`` for training; scoring reads whole texts.
+    turns up in a share of at least LEAST of the toxic texts, and in a far
+    smaller one of the others.  Training reads the words in stretches of up to
+    ``stretch``, scoring reads whole texts.
     """
 
-    RATIO, LEAST, REST = 25.0, 4, 6.0
+    RATIO, LEAST, REST = 25.0, 0.02, 6.0
 
     def __init__(self, texts: list[str], toxic: list[int], toxic_share: float, rounds: int = 60, stretch: int = 64):
         labels = np.array(toxic, float)
@@ -90,15 +91,20 @@ class ToxicTagger:
         self.links = np.zeros((2, 2))
         self.memo: dict[str, float] = {}
 
+        copies: set[tuple[str, ...]] = set()  # of near copies, known by their longest words, one counts
         seen = np.zeros((2, CELLS))
         first = np.r_[0, np.cumsum([len(c) for c in cells])]
         for at in np.flatnonzero(train):
+            longest = tuple(sorted(set(words[at]), key=lambda word: (-len(word), word))[:2])
+            if longest in copies:
+                continue
+            copies.add(longest)
             found = [flat[first[w]:first[w + 1]] for w in np.unique(ids[at])]
             if found:
                 seen[int(labels[at]), np.unique(np.concatenate(found))] += 1
         counts = np.maximum(1, [np.sum(train & (labels == 0)), np.sum(train & (labels == 1))])
         ratio = (seen[1] + 0.1) / counts[1] / ((seen[0] + 0.5) / counts[0])
-        telling = (ratio >= self.RATIO) & (seen[1] >= self.LEAST)
+        telling = (ratio >= self.RATIO) & (seen[1] >= max(3, self.LEAST * counts[1]))
         marked = np.bincount(owner, telling[flat], minlength=len(known)) > 0
 
         chosen = [ids[i] for i in np.flatnonzero(train)]
