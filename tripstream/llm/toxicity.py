@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-CELLS = 1 << 18
+CELLS = 1 << 21
 
 
 def features(word: str) -> list[int]:
