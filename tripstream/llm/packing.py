@@ -29,7 +29,7 @@ class WordIds(dict):
     At most ``limit`` words stay in memory.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)

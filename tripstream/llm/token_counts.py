@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+HEAD = 7
 TABLE = "n_tokens long, fits_chars long, prefix_steps binary"
 
 
@@ -28,7 +29,7 @@ class PrefixCounter(dict):
     words stay in memory.
     """
 
-    def __init__(self, model_file: str, limit: int = 600_000):
+    def __init__(self, model_file: str, limit: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -41,6 +42,7 @@ class PrefixCounter(dict):
         for piece in self.scores:
             self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 0))
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.heads: dict[str, tuple[list[int], list[str]]] = {}  # solved beginnings that many words share
         self.limit = limit
 
     def merged(self, text: str) -> list[str]:
@@ -64,8 +66,9 @@ class PrefixCounter(dict):
 
     def __missing__(self, word: str) -> bytes:
         text, scores, reach, pairs = SPACE + word, self.scores, self.reach, self.pairs
-        counts, last = [0], [""]
-        for end in range(1, len(text) + 1):
+        counts, last = self.heads.get(text[:HEAD], ([0], [""]))
+        counts, last = counts.copy(), last.copy()
+        for end in range(len(counts), len(text) + 1):
             for start in range(max(0, end - reach.get(text[max(0, end - 2):end], 1)), end - 1):
                 piece = text[start:end]
                 if piece in scores and (pairs.get((last[start], piece)) or self.follows(last[start], piece)):
@@ -74,7 +77,11 @@ class PrefixCounter(dict):
                 start, piece = end - 1, text[end - 1]
             counts.append(counts[start] + (1 if piece in scores else len(piece.encode())))
             last.append(piece)
-        steps = np.diff(counts).astype(np.int8).tobytes()
+            if end == HEAD:
+                if len(self.heads) >= self.limit // 4:
+                    self.heads.clear()
+                self.heads[text[:HEAD]] = counts.copy(), last.copy()
+        steps = bytes([after - before & 255 for before, after in zip(counts, counts[1:])])
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
