@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tripstream.llm.storage import saved
 
 SLOT = 4096
+#: A query reads this many lists at least, also if it is itself a centroid and all others are far.
+LEAST = 16
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -149,7 +151,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
                     else:
                         points = graph.value.lifted(points)
                     found, far = graph.value.nearest(points, max(width, 16))
-                    keep = (far <= far[:, :1] * ratio + 1e-9) & (np.arange(found.shape[1]) < width)
+                    column = np.arange(found.shape[1])
+                    keep = ((far <= far[:, :1] * ratio + 1e-9) | query & (column < LEAST)) & (column < width)
                     row, column = np.nonzero(keep)
                     yield pd.DataFrame({"list": found[row, column], "vec_id": part["vec_id"].to_numpy()[row],
                                         "embedding": part["embedding"].to_numpy()[row]})
