@@ -82,10 +82,17 @@ class ToxicTagger:
         labels = np.array(toxic, float)
         words = [WORD.findall(text.lower()) for text in texts]
         known = {word: i for i, word in enumerate(dict.fromkeys(w for doc in words for w in doc))}
-        cells = [features(word) for word in known]
-        owner = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
-        flat = np.fromiter((c for part in cells for c in part), np.int64, len(owner))
-        ids = [np.fromiter(map(known.__getitem__, doc), np.int64, len(doc)) for doc in words]
+        sizes: list[int] = []
+
+        def cells():
+            for word in known:
+                found = features(word)
+                sizes.append(len(found))
+                yield from found
+
+        flat = np.fromiter(cells(), np.int32)
+        owner = np.repeat(np.arange(len(known), dtype=np.int32), sizes)
+        ids = [np.fromiter(map(known.__getitem__, doc), np.int32, len(doc)) for doc in words]
         train = np.arange(len(texts)) % 3 != 2  # the rest fits the scale of document scores
         self.weights = np.zeros(CELLS)
         self.links = np.zeros((2, 2))
@@ -93,7 +100,7 @@ class ToxicTagger:
 
         copies: set[tuple[str, ...]] = set()  # of near copies, known by their longest words, one counts
         seen = np.zeros((2, CELLS))
-        first = np.r_[0, np.cumsum([len(c) for c in cells])]
+        first = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         for at in np.flatnonzero(train):
             longest = tuple(sorted(set(words[at]), key=lambda word: (-len(word), word))[:2])
             if longest in copies:
@@ -108,7 +115,7 @@ class ToxicTagger:
         marked = np.bincount(owner, telling[flat], minlength=len(known)) > 0
 
         chosen = [ids[i] for i in np.flatnonzero(train)]
-        tokens = np.concatenate([np.empty(0, np.int64), *chosen])
+        tokens = np.concatenate([np.empty(0, np.int32), *chosen])
         target = np.concatenate([np.empty(0), *(marked[ids[i]] * labels[i] for i in np.flatnonzero(train))])
         lengths = np.array([min(stretch, len(doc) - at) for doc in chosen for at in range(0, len(doc), stretch)], np.int64)
         self.bias = -self.REST
