@@ -26,10 +26,11 @@ class WordIds(dict):
     """Maps a word to its token ids, packed as little-endian 32-bit numbers.
 
     Holds for tokenizers that drop white space and look at each word alone.
-    At most ``limit`` words stay in memory.
+    At most ``limit`` words stay in memory; when they are full, the longer ones
+    go, which come up again least.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -40,8 +41,10 @@ class WordIds(dict):
         """Encode the new words in one call, with a special token between them."""
         new = [word for word in words if word not in self]
         if len(self) + len(new) > self.limit:
+            short = {word: ids for word, ids in self.items() if len(word) < 8}
             self.clear()
-            new = list(words)
+            self.update(short if len(short) < self.limit // 2 else {})
+            new = [word for word in words if word not in self]
         mark = next(iter(self.special), None)
         alone = [word for word in new if mark is None or any(s in word for s in self.special)]
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
