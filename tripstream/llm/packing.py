@@ -69,9 +69,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer_file: str) -> WordIds:
+def word_ids(tokenizer_file: str, limit: int = 500_000) -> WordIds:
     """The table of this worker process, which keeps its words from task to task."""
-    return WordIds(tokenizer_file)
+    return WordIds(tokenizer_file, limit)
 
 
 def assign(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
@@ -105,17 +105,18 @@ def assign(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int, int,
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048,
-         block_tokens: int = 3_000_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+         block_tokens: int = 3_000_000, table_words: int = 500_000, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each piece of a document, with its ids and its place in a sequence.
 
-    Each partition is packed in blocks of about ``block_tokens``, so memory
-    stays bounded and no text is shuffled.  Every row is a document of its own,
+    Each partition is packed in blocks of about ``block_tokens``, and a worker
+    remembers the ids of up to ``table_words`` words, so memory stays bounded;
+    no text is shuffled.  Every row is a document of its own,
     also where ids are null or repeated; a null or empty text is just the end
     token.  Columns other than ``doc_id`` and ``text`` are not read.
     """
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, sequence = word_ids(tokenizer_file), TaskContext.get().partitionId() << 36
+        table, sequence = word_ids(tokenizer_file, table_words), TaskContext.get().partitionId() << 36
         names, held, tokens = [], [], 0
 
         def placed() -> Iterator[pd.DataFrame]:
