@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.helpers import keyed_df
 from tripstream.compare import diff_tables
 from tripstream.operators import sessions, windows
+from tripstream.operators.watermarks import hour_closed, with_watermark
 from tripstream.schemas import KEYED_EVENTS
 from tripstream.session import ensure_dir, run_dir
-from tripstream.streaming import keyed
+from tripstream.sources import read_fares
+from tripstream.streaming import jobs, keyed
 
 BASE = dt.datetime(2026, 3, 2)
 # Control row far in the future: moves the watermark past every window.
@@ -56,3 +60,22 @@ def test_session_stream_equals_batch(spark):
     got = _run(spark, events, lambda s: keyed.sessions_stream(s, "key", "ts", "200 milliseconds", "1 hour"))
     want = sessions.session_summary(events, ["key"], "ts", 0.2).select("key", "session_start", "session_end", "n")
     assert diff_tables(got.select(*want.columns).toPandas(), want.toPandas()) is None
+
+
+@pytest.mark.parametrize("rows_per_file", [0, 40])
+def test_event_time_streams_do_not_depend_on_files(spark, rows_per_file):
+    """Slices of one and of many files give the rows of an exact batch calculation."""
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(rows_per_file))
+    try:
+        folder = data_dir("sf0.001")
+        found = {(r["window_end"], r["driver_id"], r["tips"]) for r in jobs.hourly_top_driver_stream(spark, folder, 3).collect()}
+        fares = with_watermark(read_fares(spark, folder).where("start_time is not null"), "start_time", delay_seconds=0.0)
+        on_time = fares.where(~hour_closed("start_time", "watermark"))
+        best = on_time.groupBy(F.window("start_time", "1 hour").end.alias("window_end"), "driver_id").agg(
+            F.coalesce(F.sum(F.col("tip").cast("double")), F.lit(0.0)).alias("tips"))
+        best = best.groupBy("window_end").agg(F.max(F.struct("tips", -F.col("driver_id"))).alias("b")).collect()
+        assert found == {(r["window_end"], -r["b"][1], r["b"][0]) for r in best}
+        alerts = [{tuple(r) for r in jobs.long_ride_alerts_eager(spark, folder, slices).collect()} for slices in (1, 4)]
+        assert alerts[0] == alerts[1] and alerts[0]
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")

@@ -64,6 +64,13 @@ def ride_in_box(box: Box = CITY_BOX, prefix: str = "") -> Column:
     )
 
 
+def ride_in_range(box: Box = CITY_BOX) -> Column:
+    """Same rides as :func:`ride_in_box`, for filters on stored rows: plain ranges reach the file scan."""
+    lon, lat = (box.lon_west, box.lon_east), (box.lat_south, box.lat_north)
+    return (F.col("start_lon").between(*lon) & F.col("start_lat").between(*lat)
+            & F.col("end_lon").between(*lon) & F.col("end_lat").between(*lat))
+
+
 def grid_x(lon) -> Column:
     return F.floor((F.lit(GRID_LON_ORIGIN) - F.abs(_c(lon).cast("double"))) / CELL_DEG_LON)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstream.functions import geo
 from tripstream.functions.time import micros
-from tripstream.operators.dedup import ride_pairs
+from tripstream.operators.dedup import ride_starts
 from tripstream.operators.rides import alerted_pairs, finished_in_box
 from tripstream.operators.windows import top_per_window
 
@@ -31,7 +31,7 @@ def with_cells(rides: DataFrame, prefix: str = "") -> DataFrame:
 
 def in_city(rides: DataFrame, box: geo.Box = geo.CITY_BOX) -> DataFrame:
     """Ride events whose start and end both lie in the box; all columns unchanged."""
-    return rides.where(geo.ride_in_box(box))
+    return rides.where(geo.ride_in_range(box))
 
 
 def enrich_in_city(rides: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def city_starts(rides: DataFrame) -> DataFrame:
     Columns: ride_id, event_time, driver_id, start_cell, end_cell, the four
     coordinates.
     """
-    pairs = ride_pairs(rides, ["start_lon", "start_lat", "end_lon", "end_lat", "driver_id"]).where(
+    pairs = ride_starts(rides, ["start_lon", "start_lat", "end_lon", "end_lat", "driver_id"]).where(
         F.col("start").isNotNull() & geo.ride_in_box(prefix="start.")
     )
     return pairs.select(

@@ -88,10 +88,9 @@ def ride_pairs(rides: DataFrame, fields: Sequence[str] = tuple(RIDE_FIELDS)) ->
     return agg.select("ride_id", "start", "end")
 
 
-def ride_starts_latest(rides: DataFrame) -> DataFrame:
-    """Flat table of each ride's START (see :func:`ride_pairs`), with is_start true."""
-    timed = rides.where(F.col("is_start") & F.col("event_time").isNotNull())
-    return latest_rows(timed, ["ride_id"], ["arrived_at", "event_time"])
+def ride_starts(rides: DataFrame, fields: Sequence[str] = tuple(RIDE_FIELDS)) -> DataFrame:
+    """Like :func:`ride_pairs` for jobs that use only STARTs: other rows are left out before the shuffle."""
+    return ride_pairs(rides.where(F.col("is_start") & F.col("event_time").isNotNull()), fields).select("ride_id", "start")
 
 
 def distinct_by_id(df: DataFrame, id_col: str) -> DataFrame:

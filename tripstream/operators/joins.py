@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstream.operators.dedup import latest_fares, ride_pairs
+from tripstream.operators.dedup import latest_fares, ride_starts
 
 START_COLUMNS = [
     "event_time",
@@ -35,7 +35,7 @@ def _pair_select(start_prefix: str, fare_prefix: str):
 
 def starts_and_fares(rides: DataFrame, fares: DataFrame, how: str = "inner") -> DataFrame:
     """Each ride's START struct joined to its latest fare struct on ride_id."""
-    starts = ride_pairs(rides).where(F.col("start").isNotNull()).select("ride_id", "start")
+    starts = ride_starts(rides)
     latest = latest_fares(fares)
     fare_struct = latest.select("ride_id", F.struct(*[c for c in latest.columns if c != "ride_id"]).alias("fare"))
     return starts.join(fare_struct, "ride_id", how)

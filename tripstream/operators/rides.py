@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstream.functions import geo
 from tripstream.functions.time import bucket_of, micros, millis_between
-from tripstream.operators.dedup import earliest_rows, ride_pairs
+from tripstream.operators.dedup import earliest_rows, ride_pairs, ride_starts
 from tripstream.operators.prefix import numbered
 
 TWO_HOURS_US = 2 * 3600 * 1_000_000
@@ -110,7 +110,7 @@ def first_ride_per_driver(rides: DataFrame) -> DataFrame:
 
 def hourly_ride_counts(rides: DataFrame) -> DataFrame:
     """Rides started and passengers carried per UTC hour (from each ride's START)."""
-    starts = ride_pairs(rides, ["passenger_cnt"]).where(F.col("start").isNotNull())
+    starts = ride_starts(rides, ["passenger_cnt"])
     return (
         starts.groupBy(F.window("start.event_time", "1 hour").alias("w"))
         .agg(
@@ -127,13 +127,13 @@ def _start_coords(prefix: str = "start."):
 
 def trip_distance(rides: DataFrame, corrected: bool = False) -> DataFrame:
     """Planar length of each ride (from its START row), in km."""
-    pairs = ride_pairs(rides, COORDS).where(F.col("start").isNotNull())
+    pairs = ride_starts(rides, COORDS)
     return pairs.select("ride_id", geo.planar_distance_km(*_start_coords(), corrected=corrected).alias("distance_km"))
 
 
 def trip_heading(rides: DataFrame, corrected: bool = False) -> DataFrame:
     """Whole-degree heading of each ride from start to end point."""
-    pairs = ride_pairs(rides, COORDS).where(F.col("start").isNotNull())
+    pairs = ride_starts(rides, COORDS)
     return pairs.select("ride_id", geo.heading(*_start_coords(), corrected=corrected).alias("heading"))
 
 

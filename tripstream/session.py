@@ -20,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not path:
         path = tempfile.mkdtemp(prefix="tripstream-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)

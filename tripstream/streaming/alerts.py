@@ -14,12 +14,11 @@ Each micro-batch is handled in ``foreachBatch`` with DataFrame operations:
    ride_id, into the table of rides seen so far (version per batch id);
 3. rides with both events are decided; rides with only a START alert once
    the watermark after the batch has passed their timer;
-4. alerts are written to a folder per batch id; decided rides are kept as
-   tombstones for ``retention`` so late repeats cannot alert twice, then
-   dropped.
+4. alerts are written to a folder per batch id.
 
-The state table holds open rides and recent tombstones only, and every
-step is a partitioned Spark job, so no ride is handled in Python.  Output
+The state table keeps the first START and END of every ride, so a repeat
+never alerts again, however late it comes.  Every step is a partitioned
+Spark job, so no ride is handled in Python.  Output
 and state folders are keyed by batch id and a finished batch is skipped on
 replay, which makes the job exactly-once across restarts.
 """
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripstream.operators.watermarks import with_watermark
 from tripstream.session import path_exists
-from tripstream.streaming.tagging import BATCH_FOLDER
+from tripstream.streaming.tagging import BATCH_FOLDER, greatest_before
 
 STATE_COLUMNS = ["ride_id", "s", "e", "decided"]
 
@@ -39,29 +38,20 @@ STATE_COLUMNS = ["ride_id", "s", "e", "decided"]
 class RideAlertBatches:
     """``foreachBatch`` function implementing the alert job over raw ride events."""
 
-    def __init__(self, base: str, limit_seconds: int = 7200, delay_seconds: float = 60.0,
-                 retention_seconds: int = 24 * 3600):
+    def __init__(self, base: str, limit_seconds: int = 7200, delay_seconds: float = 60.0):
         self.base = base.rstrip("/")
         self.limit = F.expr(f"INTERVAL {int(limit_seconds)} SECONDS")
         self.delay = F.expr(f"INTERVAL {int(delay_seconds * 1_000_000)} MICROSECONDS")
         self.delay_seconds = delay_seconds
-        self.retention = F.expr(f"INTERVAL {int(retention_seconds)} SECONDS")
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.base}/{kind}/{BATCH_FOLDER.format(batch_id)}"
 
-    def _prior_max(self, spark: SparkSession, batch_id: int):
-        path = f"{self.base}/maxima"
-        if batch_id == 0 or not path_exists(spark, path):
-            return None
-        prior = spark.read.option("recursiveFileLookup", "true").parquet(path).where(F.col("batch_id") < batch_id)
-        return prior.agg(F.max("max_time")).first()[0]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if path_exists(spark, f"{self._folder('alerts', batch_id)}/_SUCCESS"):
             return
-        prior = self._prior_max(spark, batch_id)
+        prior = greatest_before(spark, f"{self.base}/maxima", batch_id)
         seed = F.lit(prior).cast("timestamp") if prior is not None else None
         rows = batch.where(F.col("event_time").isNotNull()).select("ride_id", "is_start", "event_time", "arrived_at")
         tagged = with_watermark(rows, "event_time", delay_seconds=self.delay_seconds, seed=seed)
@@ -81,9 +71,8 @@ class RideAlertBatches:
         top = max(x for x in (prior, batch_max) if x is not None) if (prior or batch_max) else None
         after = (F.lit(top).cast("timestamp") - self.delay) if top is not None else F.lit(None).cast("timestamp")
 
-        previous = self._folder("state", batch_id - 1)
-        if batch_id > 0 and path_exists(spark, f"{previous}/_SUCCESS"):
-            old = spark.read.parquet(previous)
+        if batch_id > 0:
+            old = spark.read.parquet(self._folder("judged", batch_id - 1))  # fails if the state is missing
             merged = old.join(firsts, "ride_id", "full_outer").select(
                 "ride_id",
                 F.coalesce("s", "fs").alias("s"),
@@ -101,24 +90,20 @@ class RideAlertBatches:
         open_ = ~F.col("was_decided")
         judged = merged.withColumn(
             "reason",
-            F.when(open_ & long_ride, F.lit("long"))
-            .when(open_ & timer_first, F.lit("timer"))
+            F.when(open_ & timer_first, F.lit("timer"))
+            .when(open_ & long_ride, F.lit("long"))
             .when(open_ & timer_now, F.lit("timer")),
         ).withColumn("decided", F.col("was_decided") | both | timer_now)
 
-        keep = ~F.col("decided") | F.col("s").isNull() | (after < F.col("s.t") + self.retention)
-        # One write per batch: the next batch reads the kept rows, the alerts come from the same table.
-        judged.withColumn("keep", keep).select(*STATE_COLUMNS, "reason", "keep").write.mode("overwrite").parquet(
-            self._folder("judged", batch_id)
-        )
+        # One write per batch: the next batch goes on from these rows, and the alerts come from them.
+        judged.select(*STATE_COLUMNS, "reason").write.mode("overwrite").parquet(self._folder("judged", batch_id))
         table = spark.read.parquet(self._folder("judged", batch_id))
-        table.where("keep").select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._folder("state", batch_id))
         alerts = table.where(F.col("reason").isNotNull()).select(
             "ride_id",
             F.when(F.col("reason") == "long", F.col("e.t")).otherwise(F.col("s.t") + self.limit).alias("alerted_at"),
             "reason",
         )
-        alerts.write.mode("overwrite").parquet(self._folder("alerts", batch_id))
-        spark.createDataFrame([(batch_id, top)], "batch_id long, max_time timestamp").write.mode("overwrite").parquet(
+        spark.createDataFrame([(top,)], "max_time timestamp").write.mode("overwrite").parquet(
             self._folder("maxima", batch_id)
         )
+        alerts.write.mode("overwrite").parquet(self._folder("alerts", batch_id))  # last: it ends the batch

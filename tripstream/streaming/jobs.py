@@ -21,7 +21,7 @@ from tripstream.schemas import FARE_EVENTS, RIDE_EVENTS
 from tripstream.session import ensure_dir, run_dir
 from tripstream.sources import read_fares, read_rides
 from tripstream.streaming.alerts import RideAlertBatches
-from tripstream.streaming.replay import Feed, replay
+from tripstream.streaming.replay import Feed, drive, replay
 from tripstream.streaming.tagging import END_FOLDER, tag_stream, tagged_rows_path
 
 # Event time of the end-of-input control row: far beyond any real event, inside pandas range.
@@ -124,10 +124,14 @@ def hourly_top_driver_stream(spark: SparkSession, data_dir: str, slices: int = 4
     hour is written exactly once, after it closes.
     """
     base = _landing(spark, "hourly_top_driver_stream")
-    tag = tag_stream(
-        spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/landing"),
-        f"{base}/tagged", f"{base}/ck_tag", "start_time", 0.0, "fare_watermarks",
-    )
+    ensure_dir(spark, tagged_rows_path(f"{base}/tagged"))
+
+    def tag():
+        return tag_stream(
+            spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/landing"),
+            f"{base}/tagged", f"{base}/ck_tag", "start_time", 0.0, "fare_watermarks",
+        )
+
     tagged = spark.readStream.schema(_with_watermark_schema(FARE_EVENTS)).parquet(f"{tagged_rows_path(f'{base}/tagged')}/*")
     kept = tagged.where(F.col("start_time").isNotNull() & ~hour_closed("start_time", "watermark"))
     totals = (
@@ -140,21 +144,21 @@ def hourly_top_driver_stream(spark: SparkSession, data_dir: str, slices: int = 4
         .agg(F.max(F.struct(F.col("tips").alias("s"), (-F.col("driver_id")).alias("k"))).alias("b"))
         .select(F.col("w.end").alias("window_end"), (-F.col("b.k")).alias("driver_id"), F.col("b.s").alias("tips"))
     )
-    top = (
-        best.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
-        .option("checkpointLocation", f"{base}/ck_top").queryName("hourly_top_driver").start()
-    )
-    try:
-        replay([Feed(read_fares(spark, data_dir), f"{base}/landing")], [[tag], [top]], slices)
-        end = _end_marker(spark, _with_watermark_schema(FARE_EVENTS), {
-            "ride_id": -1, "driver_id": -1, "taxi_id": -1, "start_time": END_OF_INPUT, "tip": 0.0,
-            "tolls": 0.0, "total_fare": 0.0, "arrived_at": END_OF_INPUT,
-        })
-        end.write.mode("overwrite").parquet(f"{tagged_rows_path(f'{base}/tagged')}/{END_FOLDER}")
-        top.processAllAvailable()
-    finally:
-        tag.stop()
-        top.stop()
+
+    def top():
+        return (
+            best.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+            .option("checkpointLocation", f"{base}/ck_top").queryName("hourly_top_driver")
+            .trigger(availableNow=True).start()
+        )
+
+    replay([Feed(read_fares(spark, data_dir), f"{base}/landing")], [[tag], [top]], slices)
+    end = _end_marker(spark, _with_watermark_schema(FARE_EVENTS), {
+        "ride_id": -1, "driver_id": -1, "taxi_id": -1, "start_time": END_OF_INPUT, "tip": 0.0,
+        "tolls": 0.0, "total_fare": 0.0, "arrived_at": END_OF_INPUT,
+    })
+    end.write.mode("overwrite").parquet(f"{tagged_rows_path(f'{base}/tagged')}/{END_FOLDER}")
+    drive([top])
     return spark.read.parquet(f"{base}/out").select("window_end", "driver_id", "tips")
 
 
@@ -163,20 +167,21 @@ def hourly_top_driver_stream(spark: SparkSession, data_dir: str, slices: int = 4
 def _alert_stream(spark: SparkSession, data_dir: str, name: str, slices: int) -> DataFrame:
     base = _landing(spark, name)
     handler = RideAlertBatches(f"{base}/job")
-    q = (
-        spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing")
-        .writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint").queryName(name).start()
-    )
-    try:
-        replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[q]], slices)
-        end = _end_marker(spark, RIDE_EVENTS, {
-            "ride_id": -1, "is_start": True, "event_time": END_OF_INPUT, "driver_id": -1, "taxi_id": -1,
-            "arrived_at": END_OF_INPUT,
-        })
-        end.write.mode("append").parquet(f"{base}/landing")
-        q.processAllAvailable()
-    finally:
-        q.stop()
+
+    def judge():
+        return (
+            spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing")
+            .writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint").queryName(name)
+            .trigger(availableNow=True).start()
+        )
+
+    replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[judge]], slices)
+    end = _end_marker(spark, RIDE_EVENTS, {
+        "ride_id": -1, "is_start": True, "event_time": END_OF_INPUT, "driver_id": -1, "taxi_id": -1,
+        "arrived_at": END_OF_INPUT,
+    })
+    end.write.mode("append").parquet(f"{base}/landing")
+    drive([judge])
     return spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/job/alerts").where(F.col("ride_id") != -1)
 
 

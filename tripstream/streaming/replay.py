@@ -10,7 +10,7 @@ an ingest process fills; nothing in the queries depends on the replay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,12 +53,21 @@ def write_slice(feed: Feed, bounds: list, index: int) -> None:
     feed.df.where(cond).write.mode("append").parquet(feed.landing)
 
 
-def drive(queries: Sequence[StreamingQuery]) -> None:
+def drive(queries: Sequence[StreamingQuery | Callable[[], StreamingQuery]]) -> None:
+    """Let queries consume what has landed.
+
+    A function starts a query that ends with the available input.  Such a query
+    isn't running while a slice is written, so it sees each slice as a whole,
+    however many files that has.
+    """
     for q in queries:
-        q.processAllAvailable()
+        if callable(q):
+            q().awaitTermination()
+        else:
+            q.processAllAvailable()
 
 
-def replay(feeds: Sequence[Feed], stages: Sequence[Sequence[StreamingQuery]], slices: int = 4,
+def replay(feeds: Sequence[Feed], stages: Sequence[Sequence[StreamingQuery | Callable[[], StreamingQuery]]], slices: int = 4,
            before_each=None) -> None:
     """Write the feeds slice by slice and run the query stages after each slice.
 

@@ -23,6 +23,13 @@ BATCH_FOLDER = "b{:012d}"
 END_FOLDER = "b999999999999"
 
 
+def greatest_before(spark: SparkSession, state: str, batch_id: int):
+    """Greatest event time of all batches before ``batch_id``, as the last of them stored it."""
+    if batch_id == 0:
+        return None
+    return spark.read.schema("max_time timestamp").parquet(f"{state}/{BATCH_FOLDER.format(batch_id - 1)}").first()[0]
+
+
 class WatermarkTagger:
     """``foreachBatch`` function adding the exact watermark column ``watermark``.
 
@@ -38,36 +45,28 @@ class WatermarkTagger:
         self.delay_seconds = delay_seconds
         self.arrival = arrival
 
-    def _prior_max(self, spark: SparkSession, batch_id: int):
-        if batch_id == 0 or not path_exists(spark, self.state):
-            return None
-        prior = spark.read.option("recursiveFileLookup", "true").parquet(self.state).where(F.col("batch_id") < batch_id)
-        return prior.agg(F.max("max_time")).first()[0]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{self.output}/{BATCH_FOLDER.format(batch_id)}"
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
-        prior = self._prior_max(spark, batch_id)
+        prior = greatest_before(spark, self.state, batch_id)
         seed = F.lit(prior).cast("timestamp") if prior is not None else None
         tagged = with_watermark(batch, self.event_time, self.arrival, self.delay_seconds, "watermark", seed=seed)
-        tagged.write.mode("overwrite").parquet(target)
         top = batch.agg(F.max(self.event_time).alias("max_time"))
         if prior is not None:
             top = top.select(F.greatest("max_time", F.lit(prior).cast("timestamp")).alias("max_time"))
-        top.select(F.lit(batch_id).alias("batch_id"), "max_time").write.mode("overwrite").parquet(
-            f"{self.state}/{BATCH_FOLDER.format(batch_id)}"
-        )
+        top.write.mode("overwrite").parquet(f"{self.state}/{BATCH_FOLDER.format(batch_id)}")
+        tagged.write.mode("overwrite").parquet(target)  # last: a finished folder ends the batch
 
 
 def tag_stream(stream: DataFrame, output: str, checkpoint: str, event_time: str, delay_seconds: float,
                name: str | None = None):
-    """Start the tagging stage for ``stream``; returns the running query."""
+    """Start the tagging stage for what ``stream`` has available; returns the running query."""
     spark = stream.sparkSession
     ensure_dir(spark, f"{output}/rows")
     tagger = WatermarkTagger(f"{output}/rows", f"{output}/state", event_time, delay_seconds)
-    writer = stream.writeStream.foreachBatch(tagger).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(tagger).trigger(availableNow=True).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return writer.start()
