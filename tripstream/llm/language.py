@@ -59,9 +59,11 @@ class LetterModel:
 
 
 def letter_model(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 4000) -> LetterModel:
-    """Fit on at most ``sample`` labelled rows, picked by the hash of their text."""
-    rows = labelled.select(F.col(text).alias("text"), F.lower(language).alias("lang"))
-    rows = rows.where("text is not null and lang is not null").orderBy(F.xxhash64("text")).limit(sample).collect()
+    """Fit on at most ``sample`` different labelled texts, those with the smallest hashes."""
+    known = labelled.select(F.col(text).alias("text"), F.lower(language).alias("lang"), F.xxhash64(text).alias("hash"))
+    known = known.where("text is not null and lang is not null")
+    last = known.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = known.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
     if not rows:
         raise ValueError("there is no labelled text to learn from")
     return LetterModel([row["text"] for row in rows], [row["lang"] for row in rows])
