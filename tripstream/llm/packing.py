@@ -61,8 +61,8 @@ class WordIds(dict):
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``."""
         end = np.array([end_id], "<u4").tobytes()
-        for at in range(0, len(texts), 256):
-            split = [text.replace("\n", " ").split(" ") for text in texts[at:at + 256]]
+        for at in range(0, len(texts), 48):  # few at a time: an encoding takes much more room than its ids
+            split = [text.replace("\n", " ").split(" ") for text in texts[at:at + 48]]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words)) + end
