@@ -14,7 +14,7 @@ from tripstream.llm.storage import saved
 
 def small_batches(spark: SparkSession) -> None:
     """Hand whole texts to Python workers in small groups, so that long ones fit into memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Token ids of all documents, cut and placed into sequences of 2048 tokens."""
     small_batches(spark)
     return packing.pack(docs, queries.tokenizer("word_bpe_49k.json"), end_id=1, capacity=2048,
-                        table_words=200_000)
+                        table_words=80_000)
 
 
 STAGES = [
