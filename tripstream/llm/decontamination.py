@@ -134,13 +134,15 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int, text: str = "text", result: str = "hits",
-                        item_id: str = "item_id", item_text: str = "text", shard_chars: int = 20_000_000) -> DataFrame:
+                        item_id: str = "item_id", item_text: str = "text", shard_chars: int = 20_000_000,
+                        with_rest: bool = False) -> DataFrame:
     """Add a struct column ``result``: ``n_words``, ``spans`` of hit words and the ``items`` found.
 
     ``spans`` lists first word and end, alternately.  A null text has no words,
     and items without words or id never show up in ``items``.  Items of more
     than ``shard_chars`` characters in all are matched in several passes, each
-    with an automaton of about that size.
+    with an automaton of about that size.  ``with_rest`` adds ``rest``, the text
+    without its spans, to the struct; it is null where nothing was hit.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text"))
@@ -150,16 +152,18 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int, text
     for shard in range(shards):
         part = items.where(F.expr(f"pmod(xxhash64(name, text), {shards})") == shard)
         automaton = ItemAutomaton([(row["name"], row["text"]) for row in part.toLocalIterator()], window)
-        scan = scanner(spark.sparkContext.broadcast(automaton))
+        scan = scanner(spark.sparkContext.broadcast(automaton), with_rest and shard == shards - 1)
         spans, names = (f"{result}.spans", f"{result}.items") if shard else (
             F.lit(None).cast("array<long>"), F.lit(None).cast("array<string>"))
         docs = docs.withColumn(result, scan(text, spans, names))
     return docs
 
 
-def scanner(shared: Broadcast):
-    """The function that matches texts with a shared automaton and adds what earlier passes found."""
-    @F.pandas_udf(FOUND)
+def scanner(shared: Broadcast, with_rest: bool):
+    """The function that matches texts with a shared automaton and adds what earlier passes found.
+
+    It is marked as not deterministic, or a filter on its result would match all texts twice.
+    """
     def scan(texts: pd.Series, spans: pd.Series, names: pd.Series) -> pd.DataFrame:
         rows = []
         for text, before, known in zip(texts, spans, names):
@@ -168,10 +172,12 @@ def scanner(shared: Broadcast):
             if before is not None and len(before):
                 hit = merged(hit + [list(pair) for pair in zip(before[::2], before[1::2])])
                 found = found | set(known)
-            rows.append((len(words), list(chain.from_iterable(hit)), sorted(found - {None})))
-        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+            flat = list(chain.from_iterable(hit))
+            rest = [cut(text, flat) if flat else None] if with_rest else []
+            rows.append((len(words), flat, sorted(found - {None}), *rest))
+        return pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"][:3 + with_rest])
 
-    return scan
+    return F.pandas_udf(scan, FOUND + ", rest string" * with_rest).asNondeterministic()
 
 
 def hit_words(hits: str) -> Column:
@@ -197,13 +203,8 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: in
     A document goes when over ``max_share`` of its words are hit.  All others
     stay, with their columns in order; those without hits are unchanged.
     """
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([value if value is None or not len(found) else cut(value, found)
-                          for value, found in zip(texts, spans)], dtype=object)
-
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
-    found = with_benchmark_hits(rows, benchmark, window, text="body")
+    found = with_benchmark_hits(rows, benchmark, window, text="body", with_rest=True)
     kept = found.where(hit_words("hits") <= F.col("hits.n_words") * max_share)
-    cleaned = kept.select("row", clean("body", "hits.spans").alias("body"))
-    return cleaned.select(*(F.col("body").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
+    body = F.coalesce("hits.rest", "body")
+    return kept.select(*(body.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
