@@ -1,12 +1,10 @@
 """Gap-based sessions per key, split over time buckets.
 
 A session is a maximal run of a key's events in which each event follows
-the previous one by at most ``gap`` (equal times share a session).  The
-classic formulation is a window over all of a key's events, which puts a
-hot key in one task.  Here each key's timeline is cut into epoch buckets:
-the previous event of a bucket's first row and the session start carried
-into a bucket come from a small per-(key, bucket) summary, and everything
-else is a window per (key, bucket).
+the previous one by at most ``gap`` (equal times share a session).  A window
+over all of a key's events would put a hot key in one task.  So each time
+bucket of a key first finds its own sessions, and then only the first and last
+one of each bucket are compared with those of other buckets.
 """
 
 from __future__ import annotations
@@ -19,43 +17,18 @@ from pyspark.sql import functions as F
 from tripstream.functions.time import MICROS_PER_SECOND, bucket_of, from_micros, micros
 
 
-def sessionize(
-    events: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    gap_seconds: float,
-    bucket_seconds: float = 600.0,
-) -> DataFrame:
-    """Add ``session_start`` to every event: the first time of its session."""
-    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    keys = list(keys)
-    d = events.withColumn("_t", micros(ts)).withColumn("_bkt", bucket_of(ts, bucket_seconds))
-
-    in_bucket = Window.partitionBy(*keys, "_bkt").orderBy("_t")
-    by_bucket = Window.partitionBy(*keys).orderBy("_bkt")
-
-    # Last event time of the previous non-empty bucket of the same key.
-    last_in_bucket = d.groupBy(*keys, "_bkt").agg(F.max("_t").alias("_bmax"))
-    prev_last = last_in_bucket.select(*keys, "_bkt", F.lag("_bmax").over(by_bucket).alias("_prev_bucket_last"))
+def _joined(runs: DataFrame, within: Sequence[str], gap_us: int) -> DataFrame:
+    """Join runs (``first``, ``last``, ``n``) that follow each other by at most the gap.
 
-    d = d.join(prev_last, [*keys, "_bkt"])
-    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bucket_last"))
-    d = d.withColumn("_new", prev.isNull() | ((F.col("_t") - prev) > F.lit(gap_us)))
-
-    # Session start seen so far inside the bucket; else carried from earlier buckets.
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_local_start", F.max(F.when(F.col("_new"), F.col("_t"))).over(upto))
-    starts = d.groupBy(*keys, "_bkt").agg(F.max(F.when(F.col("_new"), F.col("_t"))).alias("_bstart"))
-    carried = starts.select(
-        *keys,
-        "_bkt",
-        F.max("_bstart").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
-    )
-    d = d.join(carried, [*keys, "_bkt"])
-    start = F.coalesce(F.col("_local_start"), F.col("_carried"))
-    return d.withColumn("session_start", from_micros(start)).drop(
-        "_t", "_bkt", "_prev_bucket_last", "_new", "_local_start", "_carried"
-    )
+    Runs meet only where they agree on the columns ``within``.
+    """
+    order = Window.partitionBy(*within).orderBy("first", "last")
+    runs = runs.withColumn("before", F.lag("last").over(order))
+    opens = F.col("before").isNull() | (F.col("first") - F.col("before") > gap_us)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    runs = runs.withColumn("opened", F.max(F.when(opens, F.col("first"))).over(upto))
+    return runs.groupBy(*within, "opened").agg(F.max("last").alias("last"), F.sum("n").alias("n")).withColumnRenamed(
+        "opened", "first")
 
 
 def session_summary(
@@ -66,8 +39,23 @@ def session_summary(
     count_name: str = "n",
     bucket_seconds: float = 600.0,
 ) -> DataFrame:
-    """One row per key and session: session_start, session_end and event count."""
-    s = sessionize(events, keys, ts, gap_seconds, bucket_seconds)
-    return s.groupBy(*keys, "session_start").agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias(count_name)
-    )
+    """One row per key and session: session_start, session_end and event count.
+
+    Events without a time are left out.
+    """
+    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
+    names = [f"key_{i}" for i in range(len(keys))]
+    at = micros(ts)
+    points = events.where(F.col(ts).isNotNull()).select(
+        *(F.col(key).alias(name) for key, name in zip(keys, names)),
+        bucket_of(ts, bucket_seconds).alias("bucket"), at.alias("first"), at.alias("last"), F.lit(1).alias("n"))
+    parts = _joined(points, [*names, "bucket"], gap_us)
+
+    # Sessions inside a bucket stay there; those at its edges meet in the group without a bucket.
+    order = Window.partitionBy(*names, "bucket").orderBy("first")
+    edge = F.lag("first").over(order).isNull() | F.lead("first").over(order).isNull()
+    parts = parts.withColumn("edge", edge).withColumn("bucket", F.when(~F.col("edge"), F.col("bucket")))
+    whole = _joined(parts, [*names, "bucket"], gap_us)
+    return whole.select(
+        *(F.col(name).alias(key) for key, name in zip(keys, names)),
+        from_micros("first").alias("session_start"), from_micros("last").alias("session_end"), F.col("n").alias(count_name))
