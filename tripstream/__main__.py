@@ -26,7 +26,7 @@ def main(argv: list[str]) -> int:
     spark = local_session("tripstream-cli")
     result = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(20, truncate=False)
     spark.stop()

@@ -157,6 +157,16 @@ def consuming_pairs(rides: DataFrame, fares: DataFrame, with_leftover: bool = Fa
     return pairs, leftover
 
 
+def waiting_rows(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """The START or fare of each ride that still waits for its partner after :func:`consuming_pairs`.
+
+    ``side`` says which of the two it is; the columns of the other one are null.
+    """
+    _, leftover = consuming_pairs(rides, fares, with_leftover=True)
+    ride_id, *columns = _pair_select("start.", "fare.")
+    return leftover.select(ride_id, F.col("slot").alias("side"), *columns)
+
+
 def blocklist_filter(words: DataFrame, blocks: DataFrame, word: str = "word", ts: str = "ts",
                      blocked_at: str = "blocked_at") -> DataFrame:
     """Drop a word row when its exact word was blocked at or before the row's time.

@@ -5,7 +5,7 @@ Each entry maps a job name to a function ``(spark, data_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from tripstream.plans import demos, feeds, labs, reports
+from tripstream.plans import demos, feeds, labs, reports, trips
 from tripstream.streaming import jobs as streams
 
 JOBS = {
@@ -49,6 +49,7 @@ JOBS = {
     "unmatched_fares": reports.unmatched_fares,
     "ride_fare_mismatch": reports.ride_fare_mismatch,
     "rides_with_fares_consuming": reports.rides_with_fares_consuming,
+    "rides_with_fares_consuming_leftover": reports.rides_with_fares_consuming_leftover,
     "late_fares": reports.late_fares,
     "hourly_tips_on_time": reports.hourly_tips_on_time,
     "watermark_in_order": reports.watermark_in_order,
@@ -74,6 +75,10 @@ JOBS = {
     "long_rides_by_start_cell": reports.long_rides_by_start_cell,
     "trip_minutes_quantiles_approx": reports.trip_minutes_quantiles_approx,
     "driver_idle_sessions": reports.driver_idle_sessions,
+    "trip_table_job": trips.trip_table_job,
+    "taxi_empty_runs_job": trips.taxi_empty_runs_job,
+    "fleet_load_job": trips.fleet_load_job,
+    "travel_time_job": trips.travel_time_job,
     "rides_in_event_order": reports.rides_in_event_order,
     "hourly_active_drivers_approx": reports.hourly_active_drivers_approx,
     "running_ride_count_stream": streams.running_ride_count_stream,

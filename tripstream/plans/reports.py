@@ -67,6 +67,11 @@ def rides_with_fares_consuming(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.consuming_pairs(read_rides(spark, data_dir), read_fares(spark, data_dir))
 
 
+def rides_with_fares_consuming_leftover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and fares still waiting for their partner at the end of the feeds."""
+    return joins.waiting_rows(read_rides(spark, data_dir), read_fares(spark, data_dir))
+
+
 # ---- late data ---------------------------------------------------------------
 
 def late_fares(spark: SparkSession, data_dir: str) -> DataFrame:

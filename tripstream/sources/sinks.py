@@ -1,8 +1,7 @@
 """Sinks: Parquet tables, text-line folders and a write/read round trip.
 
-Writes use ``mode("overwrite")`` so re-running a job replaces its output
-instead of appending a second copy, and Spark's commit protocol makes the
-folder appear whole or not at all.
+A write to a folder that already exists fails, so no job deletes or doubles
+what is there.  Give each run a folder of its own.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (replacing it) and return the table read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to the new folder ``path`` and return the table read back."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,12 +29,12 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def roundtrip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a caller-chosen folder and read it back with the same schema."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
     """Write a one-column string DataFrame as a text folder and read it back."""
     col = lines.columns[0]
-    lines.select(col).write.mode("overwrite").text(path)
+    lines.select(col).write.text(path)
     return lines.sparkSession.read.text(path).withColumnRenamed("value", col)
