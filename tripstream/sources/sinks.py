@@ -7,6 +7,7 @@ what is there.  Give each run a folder of its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,12 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def roundtrip(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a caller-chosen folder and read it back with the same schema."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` into a caller-chosen folder and read it back with the same schema.
+
+    Each run has a sub-folder of its own and reads only that, so its rows take
+    the place of earlier ones and nothing is deleted.
+    """
+    return write_table(df, f"{path}/{uuid4().hex}")
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:
