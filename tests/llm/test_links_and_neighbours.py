@@ -34,6 +34,19 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(rows.limit(0), rows).count() == 0
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    vectors = np.random.default_rng(2).normal(size=(8000, 64))
+    vectors /= np.sqrt((vectors * vectors).sum(1))[:, None]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 80 = 0"), k=20, list_size=8).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(own.vec_id) & set(np.argsort(-score)[:20]))
+    assert hits >= 0.75 * 100 * 20  # 48 of these 1000 lists would hold about 0.6
+
+
 def test_threads_follow_quotes(spark):
     first, answer = "Shall we meet?\n\nBring the map.", "Yes, at noon."
     mail = [

@@ -66,6 +66,10 @@ class CentroidGraph:
         """
         count, lists = len(points), len(self.centres)
         width = min(width, lists)
+        if width * self.links.shape[1] >= lists:  # the walk would meet nearly all of them, one step at a time
+            far = distances(points, self.centres)
+            order = np.argsort(far, 1, kind="stable")[:, :width]
+            return order, np.sqrt(np.take_along_axis(far, order, 1))
         met, opened = np.zeros((count, lists), bool), np.zeros((count, lists), bool)
         far = np.full((count, lists), np.inf, np.float32)
         met[:, self.starts] = True
@@ -112,13 +116,17 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 250, sample: int = 20_000,
-            copies: int = 4, copy_ratio: float = 1.1, probes: int = 48, probe_ratio: float = 1.5) -> DataFrame:
+            copies: int = 4, copy_ratio: float = 1.1, probes: int = 48, probe_share: float = 0.15,
+            probe_ratio: float = 1.5) -> DataFrame:
     """For each query its ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` (long) and ``embedding``.  At most ``sample``
     vectors fit the centroids; all are indexed.  A vector goes to at most
     ``copies`` lists within ``copy_ratio`` of its nearest centroid's distance,
-    a query reads at most ``probes`` lists within ``probe_ratio``.  Lists and
+    a query reads at most ``probes`` lists, or the share ``probe_share`` of all
+    lists if that is more, within ``probe_ratio``.  Where vectors have no common
+    directions, the neighbours of a query are spread over a share of the lists,
+    so a fixed number would find fewer of them as the table grows.  Lists and
     their queries are split into slots of about SLOT rows.  Rows with a null id
     or an unusable vector take no part, and equal rows count once.
     """
@@ -138,6 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
         return spark.createDataFrame([], empty)
     rows = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()
     lists = min(-(-total // list_size), max(1, len(rows) // 8))
+    probes = max(probes, int(np.ceil(probe_share * lists)))
     graph = spark.sparkContext.broadcast(CentroidGraph(np.stack(rows["embedding"]), lists, float(np.sqrt(longest))))
 
     def placed(width: int, ratio: float, query: bool):
