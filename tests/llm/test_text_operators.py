@@ -159,6 +159,12 @@ def test_good_texts_score_lower(spark):
     assert max(score[i] for i in range(30)) < min(score[i] for i in range(30, 60)) and score[60] == 0
 
 
+def test_all_chosen_texts_count(spark):
+    docs = spark.range(20_500).selectExpr("id doc_id", "concat('word ', id % 7, ' and ', id) text")
+    scored = cross_entropy.cross_entropy_difference(docs, docs, tokenizer("word_bpe_49k.json"))
+    assert scored.where("difference = 0").count() == 20_500
+
+
 def test_chain_marginals_match_all_taggings():
     odds, links = np.array([0.3, -1.0, 2.0, 0.5, -0.2]), np.array([[0.4, -0.3], [-0.6, 0.9]])
     forward, backward = toxicity.chain(odds, np.array([3, 0, 2]), links)

@@ -83,18 +83,16 @@ def scorer(shared: Broadcast):
     return score
 
 
-def cross_entropy_difference(docs: DataFrame, chosen: DataFrame, tokenizer_file: str, target_docs: int = 20_000,
+def cross_entropy_difference(docs: DataFrame, chosen: DataFrame, tokenizer_file: str,
                              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document with the loss a token under both models and their ``difference``.
 
-    The background model counts all documents.  The target model counts those
-    whose id is in ``chosen``, at most ``target_docs`` of them, picked by the
-    hash of their id.  A low difference means close to the target.  A text
+    The background model counts all documents.  The target model counts all
+    those whose id is in ``chosen``.  A low difference means close to the target.  A text
     without tokens scores 0; repeated rows and null ids are scored like others.
     """
     spark = docs.sparkSession
-    picked = chosen.select(F.col(doc_id).alias("doc_id")).where("doc_id is not null").distinct()
-    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_docs).withColumn("target", F.lit(True))
+    picked = chosen.select(F.col(doc_id).alias("doc_id")).where("doc_id is not null").distinct().withColumn("target", F.lit(True))
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
@@ -102,7 +100,7 @@ def cross_entropy_difference(docs: DataFrame, chosen: DataFrame, tokenizer_file:
         return pd.Series([ids[:-4] for ids in table.encode(texts.fillna("").tolist(), 0)], dtype=object)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), encoded(F.col(text)).alias("ids"))
-    rows = rows.join(F.broadcast(picked), "doc_id", "left")  # never more than target_docs ids
+    rows = rows.join(picked, "doc_id", "left")
     tokens = saved(rows.withColumn("target", F.coalesce("target", F.lit(False))), "tokens")
     model = log_odds_tables(counted(tokens).toPandas())
     scored = tokens.select("doc_id", scorer(spark.sparkContext.broadcast(model))("ids").alias("score"))
