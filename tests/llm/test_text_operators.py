@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -159,6 +160,27 @@ def test_good_texts_score_lower(spark):
     assert max(score[i] for i in range(30)) < min(score[i] for i in range(30, 60)) and score[60] == 0
 
 
+def test_losses_come_from_exact_pair_counts(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(cross_entropy, "BLOCK", 3000)
+    rng, plain = np.random.default_rng(4), Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    texts = [" ".join(f"{a}{b}" for a, b in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (800, 2))) for _ in range(60)] + ["", None]
+    docs = docs_of(spark, texts)
+    found = cross_entropy.cross_entropy_difference(docs, docs.where("doc_id < 20"), tokenizer("word_bpe_49k.json")).toPandas().set_index("doc_id")
+    ids = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for column, part in (("target_loss", ids[:20]), ("background_loss", ids)):
+        pairs = Counter(pair for own in part for pair in zip([None, *own], own))
+        before, single = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            before[a] += n
+            single[b] += n
+        total, size = sum(single.values()), cross_entropy.TOKENS + 1
+        for doc, own in enumerate(ids):
+            chances = [(pairs[a, b] + 20 * (single[b] + 0.5) / (total + 0.5 * size)) / (before[a] + 20) for a, b in zip([None, *own], own)]
+            assert np.isclose(found[column][doc], -np.log(chances).mean() if own else 0)
+
+
 def test_all_chosen_texts_count(spark):
     docs = spark.range(20_500).selectExpr("id doc_id", "concat('word ', id % 7, ' and ', id) text")
     scored = cross_entropy.cross_entropy_difference(docs, docs, tokenizer("word_bpe_49k.json"))

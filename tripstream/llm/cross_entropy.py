@@ -1,8 +1,8 @@
 """Score documents by how much better a model of good text predicts them than one of all text.
 
-Both are bigram models over the token ids of one tokenizer.  Their counts lie
-in tables of a fixed size (pairs are hashed), so the models fit into memory
-whatever the size of the corpus.
+Both are bigram models over the token ids of one tokenizer.  Each pair of
+neighbouring tokens is counted exactly, in a table that grows with the corpus.
+Documents are scored in blocks, each joined to the counts of its own pairs.
 """
 
 from __future__ import annotations
@@ -10,77 +10,54 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstream.llm.packing import word_ids
 from tripstream.llm.storage import saved
 
-CELLS = 1 << 21
+#: Tokens of the documents that are scored together.
+BLOCK = 1_000_000
 TOKENS = 1 << 17
 PRIOR = 20.0
 
 
-def cells(ids: np.ndarray) -> np.ndarray:
-    """The table cell of each pair of neighbouring tokens; the first token follows token 0."""
-    before = np.r_[np.uint64(0), ids[:-1].astype(np.uint64)]
-    mixed = (before << np.uint64(17) | ids) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - 21)).astype(np.int64)
-
-
-def counted(tokens: DataFrame) -> DataFrame:
-    """Corpus counts ``(cell, all_docs, target)``: pairs first, then single tokens from CELLS on."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, CELLS + TOKENS), np.int64)
-        for frame in frames:
-            for chosen in (False, True):
-                part = [np.frombuffer(ids, "<u4") for ids, target in zip(frame["ids"], frame["target"])
-                        if target or not chosen]
-                for at in range(0, len(part), 512):
-                    group = [ids for ids in part[at:at + 512] if len(ids)]
-                    if group:
-                        totals[int(chosen), :CELLS] += np.bincount(np.concatenate([cells(ids) for ids in group]),
-                                                                   minlength=CELLS)
-                        totals[int(chosen), CELLS:] += np.bincount(np.concatenate(group), minlength=TOKENS)
-        found = np.flatnonzero(totals[0])
-        yield pd.DataFrame({"cell": found, "all_docs": totals[0, found], "target": totals[1, found]})
-
-    parts = tokens.select("ids", "target").mapInPandas(count, "cell long, all_docs long, target long")
-    return parts.groupBy("cell").agg(F.sum("all_docs").alias("all_docs"), F.sum("target").alias("target"))
-
-
-def log_odds_tables(counts: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """For both models: counts of pairs, counts of single tokens and their smoothed share."""
-    out = []
-    for name in ("target", "all_docs"):
-        full = np.zeros(CELLS + TOKENS, np.float32)
-        full[counts["cell"]] = counts[name]
-        single = full[CELLS:]
-        share = (single + 0.5) / (single.sum(dtype=np.float64) + 0.5 * TOKENS)
-        out += [full[:CELLS], single, share.astype(np.float32)]
-    return tuple(out)
-
-
-def losses(ids: np.ndarray, pairs: np.ndarray, single: np.ndarray, share: np.ndarray, at: np.ndarray) -> float:
-    """Mean negative log likelihood of the tokens, with the token's own share as prior."""
-    before = np.r_[np.float32(0), single[ids[:-1]]]
-    return float(-np.log((pairs[at] + PRIOR * share[ids]) / (np.maximum(before, pairs[at]) + PRIOR)).mean())
-
-
-def scorer(shared: Broadcast):
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def score(packed: pd.Series) -> pd.DataFrame:
-        target, background = shared.value[:3], shared.value[3:]
-        rows = []
-        for value in packed:
-            ids = np.frombuffer(value, "<u4")
-            at = cells(ids) if len(ids) else None
-            rows.append((len(ids), losses(ids, *target, at), losses(ids, *background, at)) if len(ids) else (0, 0.0, 0.0))
-        return pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
-
-    return score
+def pairs_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of tokens of each text, and all pairs: the token before plus 1 (0 at the start) in the high half."""
+    sizes = np.array([len(ids) // 4 for ids in texts], np.int64)
+    tokens = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
+    before = np.roll(tokens, 1) + 1
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return sizes, before << 32 | tokens
+
+
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair occurs in a block, in all documents and in the target's."""
+    for batch in batches:
+        blocks, target = batch["block"].to_numpy(), batch["target"].to_numpy(zero_copy_only=False)
+        texts = batch["ids"].to_pylist()
+        for block in np.unique(blocks):
+            rows = np.flatnonzero(blocks == block)
+            sizes, pairs = pairs_of([texts[row] for row in rows])
+            found, at, count = np.unique(pairs, return_inverse=True, return_counts=True)
+            chosen = np.bincount(at, np.repeat(target[rows], sizes), len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "pair": found, "all_docs": count, "target": chosen})
+
+
+def shares(totals: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For both models the smoothed share of each token, and how often each first half of a pair occurs."""
+    def summed(half: str) -> dict[str, np.ndarray]:
+        rows = totals.groupBy(F.expr(half).alias("at")).agg(F.sum("all_docs").alias("all_docs"), F.sum("target").alias("target")).toPandas()
+        out = {}
+        for name in ("target", "all_docs"):
+            out[name] = np.zeros(max(TOKENS, int(rows["at"].max()) if len(rows) else 0) + 1)
+            out[name][rows["at"].to_numpy(np.int64)] = rows[name]
+        return out
+
+    single, before = summed("pair & 4294967295"), summed("shiftright(pair, 32)")  # a row for each token of the vocabulary
+    return {name: ((n + 0.5) / (n.sum() + 0.5 * len(n)), before[name]) for name, n in single.items()}
 
 
 def cross_entropy_difference(docs: DataFrame, chosen: DataFrame, tokenizer_file: str,
@@ -91,17 +68,45 @@ def cross_entropy_difference(docs: DataFrame, chosen: DataFrame, tokenizer_file:
     those whose id is in ``chosen``.  A low difference means close to the target.  A text
     without tokens scores 0; repeated rows and null ids are scored like others.
     """
-    spark = docs.sparkSession
     picked = chosen.select(F.col(doc_id).alias("doc_id")).where("doc_id is not null").distinct().withColumn("target", F.lit(True))
-
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        table = word_ids(tokenizer_file)
-        return pd.Series([ids[:-4] for ids in table.encode(texts.fillna("").tolist(), 0)], dtype=object)
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), encoded(F.col(text)).alias("ids"))
-    rows = rows.join(picked, "doc_id", "left")
-    tokens = saved(rows.withColumn("target", F.coalesce("target", F.lit(False))), "tokens")
-    model = log_odds_tables(counted(tokens).toPandas())
-    scored = tokens.select("doc_id", scorer(spark.sparkContext.broadcast(model))("ids").alias("score"))
-    return scored.select("doc_id", "score.*", (F.col("score.target_loss") - F.col("score.background_loss")).alias("difference"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(picked, "doc_id", "left")
+    rows = rows.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, block, held = word_ids(tokenizer_file), TaskContext.get().partitionId() << 36, 0
+        for batch in batches:
+            found, blocks = [ids[:-4] for ids in table.encode([value or "" for value in batch["text"].to_pylist()], 0)], []
+            for ids in found:
+                if held >= BLOCK:
+                    block, held = block + 1, 0
+                blocks.append(block)
+                held += len(ids) // 4 + 1
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary()), batch["target"], pa.array(blocks, pa.int64())],
+                                             ["doc_id", "ids", "target", "block"])
+
+    tokens = saved(rows.mapInArrow(encoded, f"doc_id {id_type}, ids binary, target boolean, block long"), "tokens")
+    pairs = saved(tokens.select("block", "ids", "target").mapInArrow(counted, "block long, pair long, all_docs long, target long"), "pairs")
+    totals = saved(pairs.groupBy("pair").agg(F.sum("all_docs").alias("all_docs"), F.sum("target").alias("target")), "totals")
+    shared = docs.sparkSession.sparkContext.broadcast(shares(totals))
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        sizes, pairs = pairs_of(texts["ids"].to_pylist())
+        out = {"doc_id": texts["doc_id"], "n_tokens": sizes}
+        if len(pairs):
+            names = known["pair"].to_numpy()
+            order = np.argsort(names)
+            at, row = order[np.searchsorted(names, pairs, sorter=order)], np.repeat(np.arange(len(sizes)), sizes)
+        for name, column in (("target", "target_loss"), ("all_docs", "background_loss")):
+            loss = np.zeros(len(sizes))
+            if len(pairs):
+                share, before = shared.value[name]
+                chance = (known[name].to_numpy()[at] + PRIOR * share[pairs & 0xFFFFFFFF]) / (before[pairs >> 32] + PRIOR)
+                loss = np.bincount(row, -np.log(chance), len(sizes)) / np.maximum(sizes, 1)
+            out[column] = loss
+        return pa.table(out)
+
+    known = pairs.select("block", "pair").join(totals, "pair")
+    scored = tokens.select("block", "doc_id", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        score, f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
