@@ -160,6 +160,17 @@ def test_good_texts_score_lower(spark):
     assert max(score[i] for i in range(30)) < min(score[i] for i in range(30, 60)) and score[60] == 0
 
 
+def test_texts_in_no_known_language_go(spark):
+    english, german = "the house and the river are old ", "das haus und der fluss sind alt "
+    model = language.letter_model(spark.createDataFrame([(english * 200, "en"), (german * 200, "de")], "text string, lang string"))
+    greek, junk = "Καλημέρα κόσμε, τι κάνεις σήμερα; " * 5, "9f3ac1 b07de4 5cfa02 e8bd6f " * 12  # junk made up for this test
+    docs = docs_of(spark, [greek, junk, "the old house", "der fluss", english * 9])
+    assert sorted(r["doc_id"] for r in language.in_known_language(docs, model).collect()) == [2, 3, 4]
+    pages = docs.selectExpr("doc_id page_id", "'http://a.example.com/' url", "text html")
+    found = {r["row"]["page_id"]: r["language"] for r in language.page_languages(pages, model).collect()}
+    assert found == {0: None, 1: None, 2: "en", 3: "de", 4: "en"}
+
+
 def test_losses_come_from_exact_pair_counts(spark, monkeypatch):
     from tokenizers import Tokenizer
 

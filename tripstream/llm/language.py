@@ -2,7 +2,8 @@
 
 The evidence is combined by Bayes' rule: likelihood of the text's letter
 triples, declared language, suffix of the address, and the languages seen
-elsewhere on the same host.
+elsewhere on the same host.  Texts in none of the known languages are explained
+best by a model in which all triples are equally likely.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WEIGHT = 0.1
 DECLARED, SUFFIX = 0.9, 0.6
 #: Texts of other pages that a host's own languages are worth as much as.
 HOST_PRIOR = 10.0
+#: Log likelihood of any triple of 26 letters and the space in a text of no known language, and the chance of such a text.
+EVEN, UNKNOWN = float(np.log(27.0 ** -3)), 0.01
 NOT_TEXT = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 OTHER = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
@@ -49,12 +52,13 @@ class LetterModel:
         self.scores = np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
     def likelihoods(self, text: str) -> list[float]:
-        """Weighted log likelihood of the text in each language, highest 0; empty without letters."""
+        """Weighted log likelihood of the text in each language and in none, highest 0; empty without letters."""
         found = triples(text)
         if not len(found):
             return []
         total = WEIGHT * sum(self.scores[found[at:at + 65_536]].sum(axis=0, dtype=np.float64)
                              for at in range(0, len(found), 65_536))
+        total = np.r_[total, WEIGHT * EVEN * len(found)]
         return (total - total.max()).tolist()
 
 
@@ -86,10 +90,12 @@ def identified(rows: DataFrame, model: LetterModel, text: Column, declared: Colu
                html: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Columns ``row`` (the columns to ``keep``, else all), ``language`` and ``confidence`` (its probability).
 
-    ``language`` is null where a text has no letters.  Null evidence counts for
+    ``language`` is null where a text has no letters, and where it is most
+    likely in none of the model's languages.  Null evidence counts for
     nothing, and so do declared languages and suffixes that the model doesn't
     know.  The prior of a host comes from what the texts of all its rows look
-    like, smoothed towards its domain and that towards all rows.
+    like, smoothed towards its domain and that towards all rows; texts in no
+    known language do not count there.
     """
     languages = model.languages
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -129,20 +135,20 @@ def identified(rows: DataFrame, model: LetterModel, text: Column, declared: Colu
         known = F.coalesce(given.isin(languages), F.lit(False))
         wrong = (1 - right) / max(1, len(languages) - 1)
         return F.array(*(F.when(~known, 0.0).when(given == name, float(np.log(right))).otherwise(float(np.log(max(wrong, 1e-9))))
-                         for name in languages))
+                         for name in languages), F.when(known, float(-np.log(len(languages)))).otherwise(0.0))
 
     def add(a: Column, b: Column) -> Column:
         return F.zip_with(a, b, lambda x, y: x + y)
 
     known = seen.join(priors, "host", "left")
-    prior = F.transform(F.coalesce("prior", overall), lambda share: F.log(share))
+    prior = F.concat(F.transform(F.coalesce("prior", overall), lambda share: F.log(share * (1 - UNKNOWN))), F.array(F.lit(float(np.log(UNKNOWN)))))
     known = known.select("row", "letters", add(add(F.col("letters"), prior), add(
         sign(F.col("declared"), DECLARED), sign(F.col("suffix"), SUFFIX))).alias("score"))
     best = F.array_max("score")
     chance = 1 / F.aggregate("score", F.lit(0.0), lambda total, one: total + F.exp(one - best))
     found = F.size("letters") > 0
     return known.select(
-        "row", F.when(found, F.element_at(F.array(*map(F.lit, languages)), F.array_position("score", best).cast("int"))).alias("language"),
+        "row", F.when(found, F.element_at(F.array(*map(F.lit, [*languages, None])), F.array_position("score", best).cast("int"))).alias("language"),
         F.when(found, chance).alias("confidence"))
 
 
@@ -158,7 +164,7 @@ def in_known_language(docs: DataFrame, model: LetterModel, confidence: float = 0
     """Keep documents whose language is known with at least this probability; columns do not change.
 
     The declared ``language`` and the ``source`` count as evidence.  Texts that
-    are null or have no letters go.
+    are null, have no letters or are in no known language go.
     """
     found = identified(docs, model, F.col(text), F.lower(language), F.lit(None).cast("string"), F.col(source).cast("string"))
-    return found.where(F.col("confidence") >= confidence).select("row.*")
+    return found.where(F.col("language").isNotNull() & (F.col("confidence") >= confidence)).select("row.*")
