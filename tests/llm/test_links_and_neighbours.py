@@ -57,3 +57,11 @@ def test_threads_follow_quotes(spark):
     rows = {r["message_id"]: (r["conversation_id"], r["turn"], r["parent_id"], r["text"]) for r in found.collect()}
     assert rows == {1: (1, 0, None, first), 2: (1, 1, 1, answer), 3: (1, 2, 2, "Fine."), 4: (1, 1, 1, "Which one?"),
                     5: (5, 0, None, first), 6: (6, 0, None, "Lost."), 7: (7, 0, None, ""), 8: (8, 0, None, "")}
+
+
+def test_copied_conversations_stay_apart(spark):
+    mail = [(100 * i + turn, text) for i in range(1, 4) for turn, text in enumerate(["Any news?", "None.\n> Any news?", "Pity.\n> None.\n>> Any news?"])]
+    mail += [(10_000 + i, f"Note {i}") for i in range(9000)] + [(50_000, "Late.\n> Any news?"), (50_001, "Any news?\n> Any news?")]
+    found = threads.linked(spark.createDataFrame(mail, "message_id long, text string")).where("parent_id is not null")
+    assert {r["message_id"]: r["parent_id"] for r in found.collect()} == {
+        101: 100, 102: 101, 201: 200, 202: 201, 301: 300, 302: 301, 50_000: 300, 50_001: 300}

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstream.llm.storage import saved
@@ -40,13 +40,29 @@ def digest(passage: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain, F.length(plain)))
 
 
+def latest_before(passages: DataFrame) -> DataFrame:
+    """``message_id``, ``key`` and ``original``, the latest earlier message that wrote what this one quotes.
+
+    Looks within the message's own range of ids first, then at the last writer
+    of each earlier range.  So a frequent passage is split over many tasks.
+    """
+    author = F.when(F.col("written"), F.col("message_id"))
+    within = Window.partitionBy("key", "range").orderBy("message_id", "written").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    near = passages.withColumn("near", F.max(author).over(within)).where(~F.col("written"))
+    far = passages.groupBy("key", "range").agg(F.max(author).alias("last")).select("key", "range", F.max("last").over(earlier).alias("far"))
+    found = near.join(far, ["key", "range"]).withColumn("original", F.coalesce("near", "far"))
+    return found.where("original is not null").select("message_id", "key", "original")
+
+
 def linked(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """``message_id``, ``text`` without quotes, and ``parent_id``, the earlier message that it answers.
 
     The best match has the quoted text and the quote within it, the next best
-    the whole quoted text, then any paragraph.  Among equal messages the one
-    with the smallest id counts as the original.  Ids grow with time; rows
-    with a null id are left out, and a repeated id keeps one row.
+    the whole quoted text, then any paragraph.  Among equal messages the latest
+    before the reply counts as the original, so conversations that open with
+    the same text stay apart.  Ids grow with time; rows with a null id are left
+    out, and a repeated id keeps one row.
     """
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
@@ -54,6 +70,8 @@ def linked(messages: DataFrame, message_id: str = "message_id", text: str = "tex
 
     rows = messages.select(F.col(message_id).alias("message_id"), split(F.col(text)).alias("levels"))
     rows = saved(rows.where("message_id is not null").groupBy("message_id").agg(F.min("levels").alias("levels")), "messages")
+    # Ranges of at most 8192 messages in order of their ids: the number of a sorted row has its partition in the high bits.
+    rows = saved(rows.orderBy("message_id").withColumn("range", F.shiftright(F.monotonically_increasing_id(), 13)), "ranges")
 
     def keys(at: int) -> Column:
         """Ranked hashes of what stands at a level: with the next level, alone, and by paragraph."""
@@ -63,12 +81,12 @@ def linked(messages: DataFrame, message_id: str = "message_id", text: str = "tex
                         F.struct(F.lit(1).alias("rank"), digest(own).alias("hash")))
         return F.explode(F.concat(whole, paragraphs)).alias("key")
 
-    written = rows.select("message_id", keys(0)).where("key.hash is not null").groupBy("key").agg(F.min("message_id").alias("original"))
-    quoted = rows.where(F.size("levels") > 1).select("message_id", keys(1)).where("key.hash is not null")
-    parents = quoted.join(written, "key").where("original < message_id").groupBy("message_id").agg(
-        F.min(F.struct("key.rank", "original")).alias("match"))
+    written = rows.select("range", "message_id", keys(0), F.lit(True).alias("written"))
+    quoted = rows.where(F.size("levels") > 1).select("range", "message_id", keys(1), F.lit(False).alias("written"))
+    parents = latest_before(written.union(quoted).where("key.hash is not null")).groupBy("message_id").agg(
+        F.min(F.struct("key.rank", (-F.col("original")).alias("latest"))).alias("match"))
     return rows.join(parents, "message_id", "left").select(
-        "message_id", F.col("match.original").alias("parent_id"), F.get("levels", F.lit(0)).alias("text"))
+        "message_id", (-F.col("match.latest")).alias("parent_id"), F.get("levels", F.lit(0)).alias("text"))
 
 
 def conversations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
