@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstream.llm import (
-    cross_entropy, decontamination, language, neighbours, packing, pseudonyms, simhash, token_counts, toxicity,
+    cross_entropy, decontamination, filter_audit, host_rules, language, neighbours, packing, pseudonyms, simhash, token_counts,
+    toxicity,
 )
 
 
@@ -102,3 +103,17 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         (F.size("hits.spans") > 0).alias("contaminated"),
     )
+
+
+def quality_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters, A to E, remove from the documents of each language in each of their 120 orders."""
+    found = filter_audit.audited_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    letters = F.create_map(*(F.lit(x) for pair in zip(["short", "repetitive", "shouting", "symbols", "copy"], "ABCDE") for x in pair))
+    order = F.array_join(F.transform("filter_order", lambda name: letters[name]), "")
+    return found.withColumn("filter_order", order).drop("filter")
+
+
+def documents_by_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether its own text and its source are good enough to keep it."""
+    found = host_rules.judged_documents(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
