@@ -8,6 +8,7 @@ left, and are cut where the room ends.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,55 +23,71 @@ PIECES = ("doc_id {id_type}, start long, length long, ids binary, doc_tokens lon
           "sequence_id long, offset long, sequence_tokens long")
 
 
+#: Characters that lower-casing and composing treat alike everywhere: ASCII, and the letters of Latin-1.
+USUAL = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+#: How the tokenizer divides lower-case text of these characters: endings after an apostrophe, letters, single digits, other signs.
+PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+
+
 class WordIds(dict):
-    """Maps a word to its token ids, packed as little-endian 32-bit numbers.
+    """Maps the parts of words to their token ids, packed as little-endian 32-bit numbers.
 
-    Holds for tokenizers that drop white space and look at each word alone.
-    At most ``limit`` words stay in memory; when they are full, the longer ones
-    go, which come up again least.
+    Holds for tokenizers that ignore case, drop white space, divide words as PART
+    does and mark the last token of each part.  Words with other characters or
+    special tokens are encoded whole.  At most ``limit`` parts stay in memory; when
+    they are full, the longer ones go, which come up again least.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[at for token, at in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the new words in one call, with a special token between them."""
-        new = [word for word in words if word not in self]
+    def usual(self, text: str) -> bool:
+        return USUAL.fullmatch(text) is not None and not any(token in text for token in self.special)
+
+    def parts(self, text: str) -> list[str]:
+        if self.usual(text):
+            return PART.findall(text.lower())
+        return [part for word in text.replace("\n", " ").split(" ") for part in (PART.findall(word.lower()) if self.usual(word) else [word])]
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode the new parts in one call."""
+        new = [part for part in parts if part not in self]
         if len(self) + len(new) > self.limit:
-            short = {word: ids for word, ids in self.items() if len(word) < 8}
+            short = {part: ids for part, ids in self.items() if len(part) < 8}
             self.clear()
             self.update(short if len(short) < self.limit // 2 else {})
-            new = [word for word in words if word not in self]
-        mark = next(iter(self.special), None)
-        alone = [word for word in new if mark is None or any(s in word for s in self.special)]
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            new = [part for part in parts if part not in self]
+        whole = [part for part in new if not PART.fullmatch(part)]
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
-        if alone:
-            new = [word for word in new if word not in self]
+        if whole:
+            new = [part for part in new if part not in self]
         if new:
-            found = self.tokenizer.encode_batch_fast([mark.join(new)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, "<u4")
-            ends = (np.flatnonzero(ids == self.special[mark]) * 4).tolist()
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
             packed = ids.tobytes()
-            self.update(zip(new, (packed[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)]))))
+            self.update(zip(new, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         """The ids of each text, followed by ``end_id``."""
         end = np.array([end_id], "<u4").tobytes()
         for at in range(0, len(texts), 48):  # few at a time: an encoding takes much more room than its ids
-            split = [text.replace("\n", " ").split(" ") for text in texts[at:at + 48]]
+            split = [self.parts(text) for text in texts[at:at + 48]]
             self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.__getitem__, words)) + end
+            for parts in split:
+                yield b"".join(map(self.__getitem__, parts)) + end
 
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_file: str, limit: int = 500_000) -> WordIds:
-    """The table of this worker process, which keeps its words from task to task."""
+    """The table of this worker process, which it keeps from task to task."""
     return WordIds(tokenizer_file, limit)
 
 
@@ -109,7 +126,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048
     """One row for each piece of a document, with its ids and its place in a sequence.
 
     Each partition is packed in blocks of about ``block_tokens``, and a worker
-    remembers the ids of up to ``table_words`` words, so memory stays bounded;
+    remembers the ids of up to ``table_words`` parts of words, so memory stays bounded;
     no text is shuffled.  Every row is a document of its own,
     also where ids are null or repeated; a null or empty text is just the end
     token.  Columns other than ``doc_id`` and ``text`` are not read.
