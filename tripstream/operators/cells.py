@@ -90,8 +90,8 @@ def hourly_top_pickup_cell(rides: DataFrame) -> DataFrame:
     return top_per_window(per_cell, key="start_cell", score="pickups").select("window_end", "start_cell", "pickups")
 
 
-def route_cells(starts: DataFrame) -> DataFrame:
-    """Expand (ride_id, x1, y1, x2, y2) grid ends into one row per cell on the straight route.
+def route_cells(routes: DataFrame, keep: str = "ride_id") -> DataFrame:
+    """Expand (``keep``, x1, y1, x2, y2) grid ends into one row per cell on the straight route.
 
     The route walks west to east.  For column ``i`` of ``0..dx`` it covers
     row offsets ``lo..hi`` (signed like ``dy``), with
@@ -102,14 +102,14 @@ def route_cells(starts: DataFrame) -> DataFrame:
     (columns, then rows) keep the arithmetic in generated code.
     """
     swap = F.col("x1") > F.col("x2")
-    ends = starts.select(
-        "ride_id",
+    ends = routes.select(
+        keep,
         F.when(swap, F.col("x2")).otherwise(F.col("x1")).alias("ax"),
         F.when(swap, F.col("y2")).otherwise(F.col("y1")).alias("ay"),
         F.when(swap, F.col("x1")).otherwise(F.col("x2")).alias("bx"),
         F.when(swap, F.col("y1")).otherwise(F.col("y2")).alias("by"),
     ).select(
-        "ride_id",
+        keep,
         "ax",
         "ay",
         (F.col("bx") - F.col("ax")).alias("dx"),
@@ -126,25 +126,25 @@ def route_cells(starts: DataFrame) -> DataFrame:
         "hi",
         F.when(i == F.col("dx"), F.abs("dy")).otherwise(F.greatest(F.col("lo"), F.floor(a(i) - F.lit(0.05)) + 1)),
     )
-    rows = spans.select("ride_id", "ax", "ay", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("j"))
+    rows = spans.select(keep, "ax", "ay", "dy", "i", F.explode(F.sequence("lo", "hi")).alias("j"))
     cell = F.col("ax") + F.col("i") + F.lit(geo.CELLS_PER_ROW) * (F.col("ay") + F.signum("dy").cast("long") * F.col("j"))
-    return rows.select("ride_id", cell.cast("int").alias("cell"))
+    return rows.select(keep, cell.cast("int").alias("cell"))
 
 
 def route_cell_traffic(rides: DataFrame) -> DataFrame:
     """For every grid cell, the number of distinct rides whose route passes through it.
 
-    A route visits each cell once, so counting route rows per cell counts
-    distinct rides; the count is partial-aggregated before the shuffle.
+    A route visits each cell once and depends only on its two ends.  So rides
+    are first counted by pair of ends, and each pair is expanded once, with its count.
     """
-    starts = city_starts(rides).select(
-        "ride_id",
+    ends = city_starts(rides).select(
         geo.grid_x("start_lon").alias("x1"),
         geo.grid_y("start_lat").alias("y1"),
         geo.grid_x("end_lon").alias("x2"),
         geo.grid_y("end_lat").alias("y2"),
     )
-    return route_cells(starts).groupBy("cell").agg(F.count(F.lit(1)).alias("rides"))
+    pairs = ends.groupBy("x1", "y1", "x2", "y2").agg(F.count(F.lit(1)).alias("rides"))
+    return route_cells(pairs, keep="rides").groupBy("cell").agg(F.sum("rides").alias("rides"))
 
 
 def minutes_by_start_cell(rides: DataFrame) -> DataFrame:

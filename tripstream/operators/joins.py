@@ -24,7 +24,6 @@ START_COLUMNS = [
     "driver_id",
 ]
 FARE_PAIR_COLUMNS = ["taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare"]
-PAIR_COLUMNS = ["ride_id"] + START_COLUMNS + [f"fare_{c}" for c in FARE_PAIR_COLUMNS]
 
 
 def _pair_select(start_prefix: str, fare_prefix: str):
@@ -76,13 +75,6 @@ def ride_fare_mismatch(rides: DataFrame, fares: DataFrame) -> DataFrame:
     ).where(F.col("driver_mismatch") | F.col("taxi_mismatch") | F.col("time_mismatch"))
 
 
-def all_start_fare_matches(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Every (START row, fare row) pair with equal ride_id, repeats included (m x n per ride)."""
-    starts = rides.where(F.col("is_start")).select("ride_id", F.struct(*START_COLUMNS).alias("start"))
-    fare_rows = fares.select("ride_id", F.struct(*FARE_PAIR_COLUMNS).alias("fare"))
-    return starts.join(fare_rows, "ride_id").select(*_pair_select("start.", "fare."))
-
-
 START_STRUCT = (
     "struct<event_time:timestamp,start_lon:float,start_lat:float,end_lon:float,end_lat:float,"
     "passenger_cnt:smallint,taxi_id:bigint,driver_id:bigint>"

@@ -62,25 +62,26 @@ def cascade(totals: DataFrame, duration: str, score: str = "tips", key: str = "d
 def top_ties_per_window(totals: DataFrame, key: str = "driver_id", score: str = "tips",
                         window_col: str = "window_end") -> DataFrame:
     """Every ``key`` whose ``score`` equals its window's largest score."""
-    best = totals.groupBy(window_col).agg(F.max(score).alias("_best"))
-    return (
-        totals.join(best, window_col)
-        .where(F.col(score) == F.col("_best"))
-        .select(window_col, key, score)
-    )
+    best = F.max(score).over(Window.partitionBy(window_col))
+    return totals.withColumn("_best", best).where(F.col(score) == F.col("_best")).select(window_col, key, score)
 
 
 def running_best(totals: DataFrame, key: str = "driver_id", score: str = "tips",
-                 window_col: str = "window_end") -> DataFrame:
+                 window_col: str = "window_end", width: int = 10_000) -> DataFrame:
     """Per window, the best (score, key) among this and all lower keys.
 
-    Keys are taken in ascending order; on equal scores the earlier (lower)
-    key is kept.  A window's group holds one row per key that has a total in
-    it, so its size is bounded by the number of keys, not by the rows.
+    Keys are whole numbers, taken in ascending order; on equal scores the earlier
+    (lower) key is kept.  A task handles ranges of ``width`` keys; the best of
+    all lower ranges of a window comes from a summary with one row for each range.
     """
-    upto = Window.partitionBy(window_col).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    best = F.max(F.struct(F.col(score).alias("s"), (-F.col(key)).alias("k"))).over(upto)
-    return totals.withColumn("_b", best).select(
+    ranged = totals.withColumn("_range", F.expr(f"`{key}` div {width}")).withColumn(
+        "_own", F.struct(F.col(score).alias("s"), (-F.col(key)).alias("k")))
+    tops = ranged.groupBy(window_col, "_range").agg(F.max("_own").alias("_top"))
+    lower = Window.partitionBy(window_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = tops.select(window_col, "_range", F.max("_top").over(lower).alias("_before"))
+    upto = Window.partitionBy(window_col, "_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    best = ranged.withColumn("_own", F.max("_own").over(upto)).join(before, [window_col, "_range"])
+    return best.withColumn("_b", F.greatest("_before", "_own")).select(
         window_col,
         key,
         (-F.col("_b.k")).alias(f"best_{key}"),

@@ -9,7 +9,9 @@ from tripstream.functions.text import fare_line, ride_line
 from tripstream.operators import cells, dedup, joins
 from tripstream.operators.rides import ride_status
 from tripstream.session import run_dir
-from tripstream.sources import read_fares, read_rides, roundtrip, split_valid, write_lines, write_table
+from tripstream.sources import read_fares, read_rides, replace_table, split_valid, write_lines, write_table
+from tripstream.sources.current import CurrentTable
+from tripstream.streaming.replay import Feed, arrival_bounds, in_slice
 
 
 def scan_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,24 +30,26 @@ def scan_fares(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return write_table(valid, f"{out}/fares")
 
 
-def fares_before(fares: DataFrame, origin, duration_seconds: int) -> DataFrame:
-    """Fares whose start_time is strictly before ``origin + duration`` (a bounded source)."""
-    limit = F.lit(origin) + F.expr(f"INTERVAL {int(duration_seconds)} SECONDS")
-    return fares.where(F.col("start_time") < limit)
+def fares_before(fares: DataFrame, origin_us: int, duration_seconds: int) -> DataFrame:
+    """Fares whose start_time is strictly before ``origin + duration`` (a bounded source).
+
+    ``origin_us`` counts microseconds since 1970, which no time zone changes.
+    """
+    return fares.where(F.col("start_time") < F.timestamp_micros(F.lit(origin_us + duration_seconds * 1_000_000)))
 
 
 def scan_fares_bounded(spark: SparkSession, data_dir: str, duration_seconds: int = 72 * 3600) -> DataFrame:
     """Fares starting within ``duration`` of the earliest start time in the feed."""
     fares = read_fares(spark, data_dir)
-    origin = fares.agg(F.min("start_time")).first()[0]
+    origin = fares.agg(F.min(F.unix_micros("start_time"))).first()[0]
     if origin is None:
         return fares.limit(0)
     return fares_before(fares, origin, duration_seconds)
 
 
 def sink_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The fare feed written to a folder and read back unchanged."""
-    return roundtrip(read_fares(spark, data_dir), output or run_dir(spark, "sink_roundtrip"))
+    """The fare feed written to a folder, whose earlier content it replaces, and read back unchanged."""
+    return replace_table(read_fares(spark, data_dir), output or run_dir(spark, "sink_roundtrip"))
 
 
 def export_ride_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,38 +101,26 @@ def dedup_fares(spark: SparkSession, data_dir: str, output: str | None = None) -
     return write_table(clean, output or run_dir(spark, "clean_fares"))
 
 
-def merge_ride_pairs(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of ride events into a per-ride (start, end) table.
+def merged_ride_pairs(rows: DataFrame) -> DataFrame:
+    """One row per ride from stored and incoming START and END structs.
 
     Each side keeps its last arrival, so merging is associative and
     idempotent: re-merging a batch leaves the table unchanged.
     """
-    incoming = dedup.ride_pairs(batch, ["driver_id"])
-    if current is None:
-        return incoming
-    both = current.unionByName(incoming)
-    return both.groupBy("ride_id").agg(F.max("start").alias("start"), F.max("end").alias("end"))
+    return rows.groupBy("ride_id").agg(F.max("start").alias("start"), F.max("end").alias("end"))
 
 
 def ride_status_upsert(spark: SparkSession, data_dir: str, batches: int = 4, output: str | None = None) -> DataFrame:
     """Keep a ride status table current by merging the feed in arrival batches.
 
-    The feed is cut into ``batches`` equal arrival-time ranges; each merge
-    writes a new version of the per-ride table (cutting lineage), and the
-    status is derived from the final version.
+    The feed is cut into ``batches`` equal arrival-time ranges.  Each merge
+    rewrites the stored rides next to its own, and the status is derived from
+    the last version.
     """
-    out = output or run_dir(spark, "ride_status")
     rides = read_rides(spark, data_dir).where(F.col("event_time").isNotNull())
-    lo, hi = rides.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    current = None
-    if lo is not None:
-        span = (hi - lo) / batches
-        for i in range(batches):
-            start, end = lo + span * i, lo + span * (i + 1)
-            in_batch = F.col("arrived_at") >= F.lit(start)
-            in_batch &= (F.col("arrived_at") <= F.lit(hi)) if i == batches - 1 else (F.col("arrived_at") < F.lit(end))
-            merged = merge_ride_pairs(current, rides.where(in_batch))
-            current = write_table(merged, f"{out}/pairs/v{i}")
-    if current is None:
-        current = dedup.ride_pairs(rides, ["driver_id"])
-    return write_table(ride_status(current), f"{out}/status")
+    table = CurrentTable(spark, output or run_dir(spark, "ride_status"), dedup.ride_pairs(rides, ["driver_id"]).schema, "ride_id",
+                         merge=merged_ride_pairs)
+    bounds = arrival_bounds([Feed(rides, "")], batches)
+    for i in range(len(bounds) + 1):
+        table.merge(dedup.ride_pairs(rides.where(in_slice("arrived_at", bounds, i)), ["driver_id"]), i)
+    return ride_status(table.read())

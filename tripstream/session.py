@@ -8,6 +8,7 @@ run or a test) is a private folder created and registered.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -74,3 +75,58 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     hpath, fs = _fs(spark, path)
     fs.mkdirs(hpath)
     return path
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it is missing."""
+    hpath, fs = _fs(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within the cluster file system; the target must not exist."""
+    hsource, fs = _fs(spark, source)
+    if not fs.rename(hsource, _fs(spark, target)[0]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def put_note(spark: SparkSession, path: str, value) -> None:
+    """Store a small value as JSON on the cluster file system; it is there whole or not at all."""
+    part = f"{path}.{uuid.uuid4().hex}"
+    hpath, fs = _fs(spark, part)
+    out = fs.create(hpath)
+    out.write(bytearray(json.dumps(value).encode()))
+    out.close()
+    move(spark, part, path)
+
+
+def get_note(spark: SparkSession, path: str):
+    """Read what :func:`put_note` stored, or None if there is nothing."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    source = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
+
+
+class OwnFolders:
+    """The folders that one running job has made, which alone it may remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.made = spark, set()
+
+    def new(self, path: str) -> str:
+        """Note that the job makes ``path`` now; a folder that is there already isn't its own."""
+        if not path_exists(self.spark, path):
+            self.made.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove ``path`` if this job made it, else leave it."""
+        if path in self.made:
+            self.made.remove(path)
+            hpath, fs = _fs(self.spark, path)
+            fs.delete(hpath, True)

@@ -10,9 +10,8 @@ from tripstream.sources.feeds import (
     read_text_lines,
     read_word_events,
     split_valid,
-    stream_feed,
 )
-from tripstream.sources.sinks import read_table, roundtrip, write_lines, write_table
+from tripstream.sources.sinks import read_table, replace_table, write_lines, write_table
 
 __all__ = [
     "feed_path",
@@ -24,9 +23,8 @@ __all__ = [
     "read_text_lines",
     "read_word_events",
     "split_valid",
-    "stream_feed",
     "read_table",
-    "roundtrip",
+    "replace_table",
     "write_lines",
     "write_table",
 ]

@@ -22,14 +22,6 @@ def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(feed_path(base_dir, name))
 
 
-def stream_feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open a folder of Parquet files of feed ``name`` as a stream."""
-    reader = spark.readStream.schema(FEEDS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_feed(spark, base_dir, "ride_events")
 

@@ -1,16 +1,19 @@
-"""Sinks: Parquet tables, text-line folders and a write/read round trip.
+"""Sinks: Parquet tables, text-line folders and a folder whose content each run replaces.
 
-A write to a folder that already exists fails, so no job deletes or doubles
-what is there.  Give each run a folder of its own.
+A plain write to a folder that already exists fails, so no job deletes or doubles
+what is there.  Give each run a folder of its own, or use :func:`replace_table`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstream.session import ensure_dir, move, names_in
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the new folder ``path`` and return the table read back."""
@@ -28,13 +31,35 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def roundtrip(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` into a caller-chosen folder and read it back with the same schema.
+#: Names of the files that :func:`replace_table` writes, by which it knows its own.
+OWN_FILE = re.compile(r"table-[0-9a-f]{32}-part-.*")
+EARLIER, STAGED = "_earlier", "_staged"
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the content of the folder ``path`` and return it read back from there.
 
-    Each run has a sub-folder of its own and reads only that, so its rows take
-    the place of earlier ones and nothing is deleted.
+    The folder may be missing, empty, or hold what this function wrote before;
+    that then moves to a hidden sub-folder, where readers don't see it and its
+    owner can delete it.  Anything else in the folder raises an error and nothing changes.
+    ``df`` may itself read from the folder.
     """
-    return write_table(df, f"{path}/{uuid4().hex}")
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid4().hex
+    found = names_in(spark, path)
+    own = [name for name in found if OWN_FILE.fullmatch(name)]
+    foreign = set(found) - set(own) - {EARLIER, STAGED}
+    if foreign:
+        raise FileExistsError(f"{path} holds files that were not written here, such as {min(foreign)}")
+    staged = f"{path}/{STAGED}/{run}"
+    df.write.parquet(staged)
+    if own:
+        ensure_dir(spark, f"{path}/{EARLIER}/{run}")
+    for name in own:
+        move(spark, f"{path}/{name}", f"{path}/{EARLIER}/{run}/{name}")
+    for name in names_in(spark, staged):
+        if name.startswith("part-"):
+            move(spark, f"{staged}/{name}", f"{path}/table-{run}-{name}")
+    return read_table(spark, path, df.schema)
 
 
 def write_lines(lines: DataFrame, path: str) -> DataFrame:

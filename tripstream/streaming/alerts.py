@@ -1,25 +1,22 @@
-"""Streaming long-ride alerts with exact watermarks, as Spark batch operators per micro-batch.
+"""Streaming long-ride alerts with exact watermarks and a timer for each open ride.
 
 A ride alerts when its first END shows more than ``limit`` after its first
 START, when that END arrived after the START but only once the watermark
-had passed ``START + limit`` (the two-hour timer fired first), or when the
-timer fires with no END.  The watermark of a row is the greatest event time
-of earlier arrivals minus 60 seconds.
-
-Each micro-batch is handled in ``foreachBatch`` with DataFrame operations:
-
-1. every row gets its exact watermark (seeded with the greatest event time
-   of earlier batches);
-2. the batch's first START and first END per ride are merged, by a join on
-   ride_id, into the table of rides seen so far (version per batch id);
-3. rides with both events are decided; rides with only a START alert once
-   the watermark after the batch has passed their timer;
-4. alerts are written to a folder per batch id.
-
-The state table keeps the first START and END of every ride, so a repeat
-never alerts again, however late it comes.  Every step is a partitioned
-Spark job, so no ride is handled in Python.  Output
-and state folders are keyed by batch id and a finished batch is skipped on
+had passed ``START + limit`` (the timer fired first), or when the timer fires
+with no END.  The watermark of a row is the greatest event time of earlier
+arrivals minus 60 seconds; the rows come with it.
+
+Spark's state store keeps the first START and END of every ride, so a repeat
+never alerts again, however late it comes.  Each micro-batch then has only the
+rides that it has rows of:
+
+1. rides that are now complete are decided;
+2. rides that are open are put into an index by the hour in which their timer
+   is due, and so are those that no longer wait;
+3. only the hours that the watermark has passed are read from that index, and
+   the rides that still wait there alert.
+
+Output folders are keyed by batch id and a finished batch is skipped on
 replay, which makes the job exactly-once across restarts.
 """
 
@@ -28,82 +25,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstream.operators.watermarks import with_watermark
-from tripstream.session import path_exists
-from tripstream.streaming.tagging import BATCH_FOLDER, greatest_before
+from tripstream.functions.time import micros
+from tripstream.session import OwnFolders, ensure_dir, get_note, names_in, path_exists, put_note
+from tripstream.streaming.tagging import BATCH_FOLDER
+
+HOUR_US = 3600 * 1_000_000
+ALERT = "ride_id long, alerted_at timestamp, reason string"
 
-STATE_COLUMNS = ["ride_id", "s", "e", "decided"]
 
+def first_events(tagged: DataFrame) -> DataFrame:
+    """Per ride the first START ``s`` and END ``e`` to arrive, and its latest event and arrival times.
 
-class RideAlertBatches:
-    """``foreachBatch`` function implementing the alert job over raw ride events."""
+    Times are microseconds.  As a stream, a ride comes out of each batch that has a row of it.
+    """
+    event = F.struct(micros("arrived_at").alias("arrived"), micros("event_time").alias("at"), micros("watermark").alias("watermark"))
+    return tagged.where(F.col("event_time").isNotNull()).groupBy("ride_id").agg(
+        F.min(F.when(F.col("is_start"), event)).alias("s"), F.min(F.when(~F.col("is_start"), event)).alias("e"),
+        F.max(micros("event_time")).alias("latest"), F.max(micros("arrived_at")).alias("arrived"))
 
-    def __init__(self, base: str, limit_seconds: int = 7200, delay_seconds: float = 60.0):
-        self.base = base.rstrip("/")
-        self.limit = F.expr(f"INTERVAL {int(limit_seconds)} SECONDS")
-        self.delay = F.expr(f"INTERVAL {int(delay_seconds * 1_000_000)} MICROSECONDS")
-        self.delay_seconds = delay_seconds
+
+class DueRides:
+    """``foreachBatch`` function that turns :func:`first_events` into alerts under ``base``/alerts."""
+
+    def __init__(self, spark: SparkSession, base: str, limit_seconds: int = 7200, delay_seconds: float = 60.0):
+        self.spark, self.base = spark, base.rstrip("/")
+        self.limit, self.delay = int(limit_seconds * 1_000_000), int(delay_seconds * 1_000_000)
+        self.own = OwnFolders(spark)
+        ensure_dir(spark, f"{self.base}/clock")
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.base}/{kind}/{BATCH_FOLDER.format(batch_id)}"
 
+    def _clock(self, batch_id: int) -> tuple[int, int]:
+        """Latest event time and latest arrival of all batches up to this one."""
+        return tuple(get_note(self.spark, self._folder("clock", batch_id))) if batch_id >= 0 else (-(1 << 62), -(1 << 62))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if path_exists(spark, f"{self._folder('alerts', batch_id)}/_SUCCESS"):
+        if path_exists(self.spark, f"{self._folder('alerts', batch_id)}/_SUCCESS"):
             return
-        prior = greatest_before(spark, f"{self.base}/maxima", batch_id)
-        seed = F.lit(prior).cast("timestamp") if prior is not None else None
-        rows = batch.where(F.col("event_time").isNotNull()).select("ride_id", "is_start", "event_time", "arrived_at")
-        tagged = with_watermark(rows, "event_time", delay_seconds=self.delay_seconds, seed=seed)
-
-        firsts = tagged.groupBy("ride_id").agg(
-            F.min(F.when(F.col("is_start"), F.struct(F.col("arrived_at").alias("arr"), F.col("event_time").alias("t"))))
-            .alias("fs"),
-            F.min(
-                F.when(
-                    ~F.col("is_start"),
-                    F.struct(F.col("arrived_at").alias("arr"), F.col("event_time").alias("t"),
-                             F.col("watermark").alias("w")),
-                )
-            ).alias("fe"),
-        )
-        batch_max = rows.agg(F.max("event_time")).first()[0]
-        top = max(x for x in (prior, batch_max) if x is not None) if (prior or batch_max) else None
-        after = (F.lit(top).cast("timestamp") - self.delay) if top is not None else F.lit(None).cast("timestamp")
-
-        if batch_id > 0:
-            old = spark.read.parquet(self._folder("judged", batch_id - 1))  # fails if the state is missing
-            merged = old.join(firsts, "ride_id", "full_outer").select(
-                "ride_id",
-                F.coalesce("s", "fs").alias("s"),
-                F.coalesce("e", "fe").alias("e"),
-                F.coalesce("decided", F.lit(False)).alias("was_decided"),
-            )
-        else:
-            merged = firsts.select("ride_id", F.col("fs").alias("s"), F.col("fe").alias("e"),
-                                   F.lit(False).alias("was_decided"))
-
-        both = F.col("s").isNotNull() & F.col("e").isNotNull()
-        long_ride = both & (F.col("e.t") > F.col("s.t") + self.limit)
-        timer_first = both & (F.col("e.arr") > F.col("s.arr")) & (F.col("e.w") >= F.col("s.t") + self.limit)
-        timer_now = F.col("s").isNotNull() & F.col("e").isNull() & (after >= F.col("s.t") + self.limit)
-        open_ = ~F.col("was_decided")
-        judged = merged.withColumn(
-            "reason",
-            F.when(open_ & timer_first, F.lit("timer"))
-            .when(open_ & long_ride, F.lit("long"))
-            .when(open_ & timer_now, F.lit("timer")),
-        ).withColumn("decided", F.col("was_decided") | both | timer_now)
-
-        # One write per batch: the next batch goes on from these rows, and the alerts come from them.
-        judged.select(*STATE_COLUMNS, "reason").write.mode("overwrite").parquet(self._folder("judged", batch_id))
-        table = spark.read.parquet(self._folder("judged", batch_id))
-        alerts = table.where(F.col("reason").isNotNull()).select(
-            "ride_id",
-            F.when(F.col("reason") == "long", F.col("e.t")).otherwise(F.col("s.t") + self.limit).alias("alerted_at"),
-            "reason",
-        )
-        spark.createDataFrame([(top,)], "max_time timestamp").write.mode("overwrite").parquet(
-            self._folder("maxima", batch_id)
-        )
-        alerts.write.mode("overwrite").parquet(self._folder("alerts", batch_id))  # last: it ends the batch
+        rides = self.own.new(self._folder("rides", batch_id))
+        batch.write.mode("overwrite").parquet(rides)  # computed once, read several times
+        batch = self.spark.read.schema(batch.schema).parquet(rides)
+        before, seen = self._clock(batch_id - 1)
+        latest, arrived = batch.agg(F.max("latest"), F.max("arrived")).first()
+        latest, arrived = max(before, latest or before), max(seen, arrived or seen)
+        fired, now = before - self.delay, latest - self.delay  # watermarks before and after this batch
+
+        due = F.col("s.at") + self.limit
+        complete = F.col("s").isNotNull() & F.col("e").isNotNull()
+        new_start, new_end = F.col("s.arrived") > seen, F.col("e.arrived") > seen
+        alerted = ~new_start & (due <= fired)  # its timer fired in an earlier batch
+        timer = (F.col("e.arrived") > F.col("s.arrived")) & F.coalesce(F.col("e.watermark") >= due, F.lit(False))
+        alone = F.col("s").isNotNull() & F.col("e").isNull() & new_start
+        ended = complete & (new_start | new_end) & ~alerted
+        reason = F.when(alone & (due <= now), "timer").when(ended & timer, "timer").when(ended & (F.col("e.at") > due), "long")
+        waits = F.when(alone & (due > now), True).when(ended & ~new_start, False)
+        judged = batch.select("ride_id", due.alias("due"), F.col("e.at").alias("ended_at"), reason.alias("reason"), waits.alias("waits"))
+
+        hours = self._hours()
+        for hour in [hour for hour in hours if hour < fired // HOUR_US]:
+            self.own.remove(f"{self.base}/due/hour={hour}")
+        judged.where("waits is not null").select("ride_id", "due", "waits", F.expr(f"due div {HOUR_US}").alias("hour")).write.mode(
+            "append").partitionBy("hour").parquet(f"{self.base}/due")
+        self.own.made.update(f"{self.base}/due/hour={hour}" for hour in set(self._hours()) - set(hours))
+        at_end = judged.where("reason is not null").select(
+            "ride_id", F.when(F.col("reason") == "long", F.col("ended_at")).otherwise(F.col("due")).alias("at"), "reason")
+        alerts = at_end.unionByName(self._timers(fired, now))
+        if not path_exists(self.spark, self._folder("clock", batch_id)):
+            put_note(self.spark, self._folder("clock", batch_id), [latest, arrived])
+        alerts.select("ride_id", F.timestamp_micros("at").alias("alerted_at"), "reason").write.mode(
+            "overwrite").parquet(self._folder("alerts", batch_id))  # last: it ends the batch
+        self.own.remove(rides)
+
+    def _hours(self) -> list[int]:
+        """The hours in the index, counted since 1970."""
+        return [int(name.removeprefix("hour=")) for name in names_in(self.spark, f"{self.base}/due") if name.startswith("hour=")]
+
+    def _timers(self, fired: int, now: int) -> DataFrame:
+        """Rides whose timer lies between the two watermarks and that still wait."""
+        folders = [f"{self.base}/due/hour={hour}" for hour in self._hours() if fired // HOUR_US <= hour <= now // HOUR_US]
+        if not folders:
+            return self.spark.createDataFrame([], "ride_id long, at long, reason string")
+        index = self.spark.read.schema("ride_id long, due long, waits boolean").parquet(*folders)
+        waiting = index.where((F.col("due") > fired) & (F.col("due") <= now)).groupBy("ride_id").agg(F.max("due").alias("at"), F.min("waits").alias("waits"))
+        return waiting.where("waits").select("ride_id", "at", F.lit("timer").alias("reason"))

@@ -14,13 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripstream.operators.joins import START_COLUMNS, FARE_PAIR_COLUMNS
 from tripstream.operators.watermarks import hour_closed
 from tripstream.schemas import FARE_EVENTS, RIDE_EVENTS
 from tripstream.session import ensure_dir, run_dir
 from tripstream.sources import read_fares, read_rides
-from tripstream.streaming.alerts import RideAlertBatches
+from tripstream.sources.current import CurrentTable
+from tripstream.streaming.alerts import ALERT, DueRides, first_events
 from tripstream.streaming.replay import Feed, drive, replay
 from tripstream.streaming.tagging import END_FOLDER, tag_stream, tagged_rows_path
 
@@ -46,31 +48,23 @@ def running_ride_count_stream(spark: SparkSession, data_dir: str, slices: int =
     """Per driver, the number of ride events so far, updated as events arrive.
 
     The aggregation runs in ``update`` mode; each micro-batch's changed
-    counts are appended to a change table keyed by batch id (rewriting a
-    batch is idempotent), and the current count of a driver is its latest
-    change.
+    counts are merged into the output table, which holds one row per driver.
     """
     base = _landing(spark, "running_ride_count_stream")
     counts = (
         spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing")
         .groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"))
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{base}/changes/batch_id={batch_id}"
-        )
-
+    table = CurrentTable(spark, f"{base}/counts", counts.schema, "driver_id")
     q = (
-        counts.writeStream.outputMode("update").foreachBatch(upsert)
+        counts.writeStream.outputMode("update").foreachBatch(table.merge)
         .option("checkpointLocation", f"{base}/checkpoint").queryName("running_ride_count").start()
     )
     try:
         replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[q]], slices)
     finally:
         q.stop()
-    changes = spark.read.parquet(f"{base}/changes")
-    return changes.groupBy("driver_id").agg(F.max_by("n", "batch_id").alias("n"))
+    return table.read()
 
 
 # ---- stream-stream join --------------------------------------------------------------
@@ -166,23 +160,28 @@ def hourly_top_driver_stream(spark: SparkSession, data_dir: str, slices: int = 4
 
 def _alert_stream(spark: SparkSession, data_dir: str, name: str, slices: int) -> DataFrame:
     base = _landing(spark, name)
-    handler = RideAlertBatches(f"{base}/job")
+    rows = ensure_dir(spark, tagged_rows_path(f"{base}/tagged"))
+    handler = DueRides(spark, f"{base}/job")
+    rides = T.StructType([RIDE_EVENTS[c] for c in ("ride_id", "is_start", "event_time", "arrived_at")])
+
+    def tag():
+        landed = spark.readStream.schema(rides).parquet(f"{base}/landing")
+        return tag_stream(landed, f"{base}/tagged", f"{base}/ck_tag", "event_time", 60.0, f"{name}_watermarks")
 
     def judge():
+        tagged = spark.readStream.schema(_with_watermark_schema(rides)).parquet(f"{rows}/*")
         return (
-            spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/landing")
-            .writeStream.foreachBatch(handler).option("checkpointLocation", f"{base}/checkpoint").queryName(name)
-            .trigger(availableNow=True).start()
+            first_events(tagged).writeStream.outputMode("update").foreachBatch(handler)
+            .option("checkpointLocation", f"{base}/ck_judge").queryName(name).trigger(availableNow=True).start()
         )
 
-    replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[judge]], slices)
-    end = _end_marker(spark, RIDE_EVENTS, {
-        "ride_id": -1, "is_start": True, "event_time": END_OF_INPUT, "driver_id": -1, "taxi_id": -1,
-        "arrived_at": END_OF_INPUT,
+    replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[tag], [judge]], slices)
+    end = _end_marker(spark, _with_watermark_schema(rides), {
+        "ride_id": -1, "is_start": False, "event_time": END_OF_INPUT, "arrived_at": END_OF_INPUT,
     })
-    end.write.mode("append").parquet(f"{base}/landing")
+    end.write.mode("overwrite").parquet(f"{rows}/{END_FOLDER}")
     drive([judge])
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/job/alerts").where(F.col("ride_id") != -1)
+    return spark.read.schema(ALERT).option("recursiveFileLookup", "true").parquet(f"{base}/job/alerts")
 
 
 def long_ride_alerts_stream(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
@@ -217,41 +216,53 @@ def _latest_pairs_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return s.unionByName(f).groupBy("ride_id").agg(F.max("s").alias("s"), F.max("f").alias("f"))
 
 
-def rides_and_fares_restart(spark: SparkSession, data_dir: str, slices: int = 4, stop_after: int | None = None) -> DataFrame:
-    """The ride/fare enrichment as a named, checkpointed stream that is stopped and restarted.
+def enrichment_table(spark: SparkSession, base: str) -> CurrentTable:
+    """The output of :func:`start_enrichment`: one row per ride with a START and a fare."""
+    columns = [T.StructField("ride_id", T.LongType())]
+    columns += [T.StructField(c, RIDE_EVENTS[c].dataType) for c in START_COLUMNS]
+    columns += [T.StructField(f"fare_{c}", FARE_EVENTS[c].dataType) for c in FARE_PAIR_COLUMNS]
+    return CurrentTable(spark, f"{base}/pairs", T.StructType(columns), "ride_id")
 
-    Each micro-batch upserts the changed pairs into a change table keyed by
-    batch id; the current pair of a ride is its latest change, so a later
-    correction replaces the ride's row.  The query is stopped after
-    ``stop_after`` slices and restarted from its checkpoint: the state store
-    and the offset/commit logs make it resume where it stopped, and
-    rewriting a batch's folder keeps a replayed batch from duplicating rows.
+
+def start_enrichment(spark: SparkSession, base: str) -> StreamingQuery:
+    """Start the enrichment of what lands in ``base``/rides and ``base``/fares, or go on from its checkpoint.
+
+    Each micro-batch merges the pairs it changed into :func:`enrichment_table`,
+    so a later correction replaces the ride's row, and a batch that is done
+    again changes nothing.
     """
-    base = _landing(spark, "rides_and_fares_restart", "rides", "fares")
-    stop_after = slices // 2 if stop_after is None else stop_after
+    rides = spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/rides")
+    fares = spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/fares")
+    table = enrichment_table(spark, base)
 
-    def start_query():
-        rides = spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/rides")
-        fares = spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/fares")
-        latest = _latest_pairs_stream(rides, fares)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.where(F.col("s").isNotNull() & F.col("f").isNotNull())
+        table.merge(pairs.select(
+            "ride_id",
+            *[F.col(f"s.{c}").alias(c) for c in START_COLUMNS],
+            *[F.col(f"f.{c}").alias(f"fare_{c}") for c in FARE_PAIR_COLUMNS],
+        ), batch_id)
+
+    return (
+        _latest_pairs_stream(rides, fares).writeStream.outputMode("update").foreachBatch(upsert)
+        .option("checkpointLocation", f"{base}/checkpoint").queryName("rides_and_fares").start()
+    )
 
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            pairs = batch.where(F.col("s").isNotNull() & F.col("f").isNotNull())
-            pairs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{base}/changes/batch_id={batch_id}"
-            )
 
-        return (
-            latest.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", f"{base}/checkpoint").queryName("rides_and_fares").start()
-        )
+def rides_and_fares_restart(spark: SparkSession, data_dir: str, slices: int = 4, stop_after: int | None = None) -> DataFrame:
+    """The ride/fare enrichment as a named, checkpointed stream that is stopped and restarted.
 
-    running = {"q": start_query()}
+    The query is stopped after ``stop_after`` slices and restarted: the state
+    store and the offset and commit logs make it resume where it stopped.
+    """
+    base = _landing(spark, "rides_and_fares_restart", "rides", "fares")
+    stop_after = slices // 2 if stop_after is None else stop_after
+    running = {"q": start_enrichment(spark, base)}
 
     def maybe_restart(index: int) -> None:
         if index == stop_after:
             running["q"].stop()
-            running["q"] = start_query()
+            running["q"] = start_enrichment(spark, base)
 
     class _Current:
         def processAllAvailable(self):
@@ -266,10 +277,4 @@ def rides_and_fares_restart(spark: SparkSession, data_dir: str, slices: int = 4,
         )
     finally:
         running["q"].stop()
-    changes = spark.read.parquet(f"{base}/changes")
-    latest = changes.groupBy("ride_id").agg(F.max_by(F.struct("s", "f"), "batch_id").alias("p"))
-    return latest.select(
-        "ride_id",
-        *[F.col(f"p.s.{c}").alias(c) for c in START_COLUMNS],
-        *[F.col(f"p.f.{c}").alias(f"fare_{c}") for c in FARE_PAIR_COLUMNS],
-    )
+    return enrichment_table(spark, base).read()

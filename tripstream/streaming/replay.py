@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripstream.functions.time import micros
+
 
 @dataclass
 class Feed:
@@ -27,30 +29,36 @@ class Feed:
     arrival: str = "arrived_at"
 
 
-def arrival_bounds(feeds: Sequence[Feed], slices: int) -> list:
-    """Common slice boundaries over the arrival range of all feeds."""
+def arrival_bounds(feeds: Sequence[Feed], slices: int) -> list[int]:
+    """Common slice boundaries over the arrival range of all feeds, as microseconds since 1970.
+
+    Whole numbers stay the same instants in every time zone.
+    """
     lows, highs = [], []
     for feed in feeds:
-        lo, hi = feed.df.agg(F.min(feed.arrival), F.max(feed.arrival)).first()
+        lo, hi = feed.df.agg(F.min(micros(feed.arrival)), F.max(micros(feed.arrival))).first()
         if lo is not None:
             lows.append(lo)
             highs.append(hi)
     if not lows:
         return []
     lo, hi = min(lows), max(highs)
-    step = (hi - lo) / slices
-    return [lo + step * i for i in range(1, slices)]
+    return [lo + (hi - lo) * i // slices for i in range(1, slices)]
 
 
-def write_slice(feed: Feed, bounds: list, index: int) -> None:
-    """Append slice ``index`` of ``feed`` (by arrival time) to its landing folder."""
-    col = F.col(feed.arrival)
+def in_slice(arrival: str, bounds: list[int], index: int) -> Column:
+    """The row arrived within slice ``index``, which ends before its upper bound."""
     cond = F.lit(True)
     if index > 0:
-        cond = cond & (col >= F.lit(bounds[index - 1]))
+        cond = cond & (F.col(arrival) >= F.timestamp_micros(F.lit(bounds[index - 1])))
     if index < len(bounds):
-        cond = cond & (col < F.lit(bounds[index]))
-    feed.df.where(cond).write.mode("append").parquet(feed.landing)
+        cond = cond & (F.col(arrival) < F.timestamp_micros(F.lit(bounds[index])))
+    return cond
+
+
+def write_slice(feed: Feed, bounds: list[int], index: int) -> None:
+    """Append slice ``index`` of ``feed`` (by arrival time) to its landing folder."""
+    feed.df.where(in_slice(feed.arrival, bounds, index)).write.mode("append").parquet(feed.landing)
 
 
 def drive(queries: Sequence[StreamingQuery | Callable[[], StreamingQuery]]) -> None:

@@ -24,10 +24,15 @@ END_FOLDER = "b999999999999"
 
 
 def greatest_before(spark: SparkSession, state: str, batch_id: int):
-    """Greatest event time of all batches before ``batch_id``, as the last of them stored it."""
+    """Greatest event time of all batches before ``batch_id``, as the last of them stored it, or None.
+
+    It passes through the driver as microseconds, so no time zone can shift it.
+    """
     if batch_id == 0:
         return None
-    return spark.read.schema("max_time timestamp").parquet(f"{state}/{BATCH_FOLDER.format(batch_id - 1)}").first()[0]
+    stored = spark.read.schema("max_time timestamp").parquet(f"{state}/{BATCH_FOLDER.format(batch_id - 1)}")
+    found = stored.select(F.unix_micros("max_time")).first()[0]
+    return None if found is None else F.timestamp_micros(F.lit(found))
 
 
 class WatermarkTagger:
@@ -51,11 +56,10 @@ class WatermarkTagger:
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
         prior = greatest_before(spark, self.state, batch_id)
-        seed = F.lit(prior).cast("timestamp") if prior is not None else None
-        tagged = with_watermark(batch, self.event_time, self.arrival, self.delay_seconds, "watermark", seed=seed)
+        tagged = with_watermark(batch, self.event_time, self.arrival, self.delay_seconds, "watermark", seed=prior)
         top = batch.agg(F.max(self.event_time).alias("max_time"))
         if prior is not None:
-            top = top.select(F.greatest("max_time", F.lit(prior).cast("timestamp")).alias("max_time"))
+            top = top.select(F.greatest("max_time", prior).alias("max_time"))
         top.write.mode("overwrite").parquet(f"{self.state}/{BATCH_FOLDER.format(batch_id)}")
         tagged.write.mode("overwrite").parquet(target)  # last: a finished folder ends the batch
 
