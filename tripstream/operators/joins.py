@@ -85,7 +85,7 @@ FARE_STRUCT = (
 )
 
 
-def _slot_events(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def slot_events(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """START rows and fare rows as one tagged event table (side 0 = START, 1 = fare)."""
     starts = rides.where(F.col("is_start")).select(
         "ride_id",
@@ -104,8 +104,8 @@ def _slot_events(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return starts.unionByName(fare_events)
 
 
-def consuming_pairs(rides: DataFrame, fares: DataFrame, with_leftover: bool = False):
-    """Pair STARTs with fares the way a two-slot stateful enrichment does.
+def slot_results(events: DataFrame) -> DataFrame:
+    """What becomes of :func:`slot_events` when each ride has one slot a side.
 
     Per ride_id, STARTs and fares are taken in arrival order (START before
     fare on equal times).  A row that finds the other side's slot filled
@@ -116,14 +116,14 @@ def consuming_pairs(rides: DataFrame, fares: DataFrame, with_leftover: bool = Fa
     match their predecessor, and two same-kind rows in a row restart the run.
     This is computed with window functions per ride_id (no Python state).
 
-    Returns the pairs, or ``(pairs, leftover)`` where leftover is the row
-    still stored per ride at the end of input.
+    One row for each pair, and one for each ride whose slot is still filled
+    (``matched_at`` null).  ``side`` (0 START, 1 fare) and ``arrived_at`` are those of the
+    row that waited.
     """
-    ev = _slot_events(rides, fares)
     order = Window.partitionBy("ride_id").orderBy(
         "arrived_at", "side", F.col("start").asc_nulls_last(), F.col("fare").asc_nulls_last()
     )
-    ev = ev.withColumn("_prev_side", F.lag("side").over(order))
+    ev = events.withColumn("_prev_side", F.lag("side").over(order))
     restart = F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col("side"))
     ev = ev.withColumn("_run", F.sum(restart.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     run_order = Window.partitionBy("ride_id", "_run").orderBy(
@@ -131,22 +131,38 @@ def consuming_pairs(rides: DataFrame, fares: DataFrame, with_leftover: bool = Fa
     )
     ev = (
         ev.withColumn("_pos", F.row_number().over(run_order))
-        .withColumn("_prev_start", F.lag("start").over(order))
-        .withColumn("_prev_fare", F.lag("fare").over(order))
+        .withColumn("_prev", F.lag(F.struct("arrived_at", "start", "fare")).over(order))
         .withColumn("_last", F.lead("side").over(order).isNull())
     )
     matched = F.col("_pos") % 2 == 0
-    pairs = ev.where(matched).select(
+    return ev.where(matched | F.col("_last")).select(
         "ride_id",
-        F.coalesce("start", "_prev_start").alias("s"),
-        F.coalesce("fare", "_prev_fare").alias("f"),
-    ).select(*_pair_select("s.", "f."))
+        F.when(matched, F.col("_prev_side")).otherwise(F.col("side")).alias("side"),
+        F.when(matched, F.col("_prev.arrived_at")).otherwise(F.col("arrived_at")).alias("arrived_at"),
+        F.when(matched, F.col("arrived_at")).alias("matched_at"),
+        F.when(matched, F.coalesce("start", "_prev.start")).otherwise(F.col("start")).alias("start"),
+        F.when(matched, F.coalesce("fare", "_prev.fare")).otherwise(F.col("fare")).alias("fare"),
+    )
+
+
+def pairs_of(results: DataFrame) -> DataFrame:
+    """The pairs among :func:`slot_results`: START columns plus fare_ columns."""
+    return results.where(F.col("matched_at").isNotNull()).select(*_pair_select("start.", "fare."))
+
+
+def consuming_pairs(rides: DataFrame, fares: DataFrame, with_leftover: bool = False):
+    """Pair STARTs with fares the way a two-slot stateful enrichment does, see :func:`slot_results`.
+
+    Returns the pairs, or ``(pairs, leftover)`` where leftover is the row
+    still stored per ride at the end of input.
+    """
+    results = slot_results(slot_events(rides, fares))
     if not with_leftover:
-        return pairs
-    leftover = ev.where(F.col("_last") & ~matched).select(
+        return pairs_of(results)
+    leftover = results.where(F.col("matched_at").isNull()).select(
         "ride_id", F.when(F.col("side") == 0, "ride").otherwise("fare").alias("slot"), "start", "fare"
     )
-    return pairs, leftover
+    return pairs_of(results), leftover
 
 
 def waiting_rows(rides: DataFrame, fares: DataFrame) -> DataFrame:
@@ -159,6 +175,12 @@ def waiting_rows(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return leftover.select(ride_id, F.col("slot").alias("side"), *columns)
 
 
+def earliest_blocks(blocks: DataFrame, word: str = "word", blocked_at: str = "blocked_at") -> DataFrame:
+    """One row per blocked word with the time of its first block; null, from the start, comes first."""
+    from_start = F.count(F.lit(1)) > F.count(blocked_at)
+    return blocks.groupBy(word).agg(F.when(from_start, F.lit(None)).otherwise(F.min(blocked_at)).alias(blocked_at))
+
+
 def blocklist_filter(words: DataFrame, blocks: DataFrame, word: str = "word", ts: str = "ts",
                      blocked_at: str = "blocked_at") -> DataFrame:
     """Drop a word row when its exact word was blocked at or before the row's time.
@@ -168,8 +190,6 @@ def blocklist_filter(words: DataFrame, blocks: DataFrame, word: str = "word", ts
     per word (its earliest block), and the anti-join lets Spark choose a
     broadcast only when the measured size of that table allows it.
     """
-    earliest = blocks.groupBy(F.col(word).alias("_w")).agg(
-        F.when(F.count(F.lit(1)) > F.count(blocked_at), F.lit(None)).otherwise(F.min(blocked_at)).alias("_since")
-    )
+    earliest = earliest_blocks(blocks, word, blocked_at).select(F.col(word).alias("_w"), F.col(blocked_at).alias("_since"))
     cond = (F.col(word) == F.col("_w")) & (F.col("_since").isNull() | (F.col("_since") <= F.col(ts)))
     return words.join(earliest, cond, "left_anti")

@@ -87,4 +87,7 @@ JOBS = {
     "long_ride_alerts_stream": streams.long_ride_alerts_stream,
     "long_ride_alerts_eager": streams.long_ride_alerts_eager,
     "rides_and_fares_restart": streams.rides_and_fares_restart,
+    "rides_with_fares_consuming_stream": streams.rides_with_fares_consuming_stream,
+    "enrichment_state_job": streams.enrichment_state_job,
+    "live_blocklist_job": streams.live_blocklist_job,
 }

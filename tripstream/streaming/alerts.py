@@ -11,10 +11,10 @@ never alerts again, however late it comes.  Each micro-batch then has only the
 rides that it has rows of:
 
 1. rides that are now complete are decided;
-2. rides that are open are put into an index by the hour in which their timer
+2. rides that are open are put into an index by the time at which their timer
    is due, and so are those that no longer wait;
-3. only the hours that the watermark has passed are read from that index, and
-   the rides that still wait there alert.
+3. only the times that the watermark has just passed are read from that index,
+   and the rides that still wait there alert.
 
 Output folders are keyed by batch id and a finished batch is skipped on
 replay, which makes the job exactly-once across restarts.
@@ -29,7 +29,6 @@ from tripstream.functions.time import micros
 from tripstream.session import OwnFolders, ensure_dir, get_note, names_in, path_exists, put_note
 from tripstream.streaming.tagging import BATCH_FOLDER
 
-HOUR_US = 3600 * 1_000_000
 ALERT = "ride_id long, alerted_at timestamp, reason string"
 
 
@@ -51,14 +50,17 @@ class DueRides:
         self.spark, self.base = spark, base.rstrip("/")
         self.limit, self.delay = int(limit_seconds * 1_000_000), int(delay_seconds * 1_000_000)
         self.own = OwnFolders(spark)
+        self.clocks: dict[str, list[int]] = {}
         ensure_dir(spark, f"{self.base}/clock")
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.base}/{kind}/{BATCH_FOLDER.format(batch_id)}"
 
-    def _clock(self, batch_id: int) -> tuple[int, int]:
-        """Latest event time and latest arrival of all batches up to this one."""
-        return tuple(get_note(self.spark, self._folder("clock", batch_id))) if batch_id >= 0 else (-(1 << 62), -(1 << 62))
+    def _clock(self, name: str) -> list[int]:
+        """Of a batch: latest event time and latest arrival so far, and the earliest and latest due time of its own rides."""
+        if name not in self.clocks:
+            self.clocks[name] = get_note(self.spark, f"{self.base}/clock/{name}")
+        return self.clocks[name]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if path_exists(self.spark, f"{self._folder('alerts', batch_id)}/_SUCCESS"):
@@ -66,9 +68,11 @@ class DueRides:
         rides = self.own.new(self._folder("rides", batch_id))
         batch.write.mode("overwrite").parquet(rides)  # computed once, read several times
         batch = self.spark.read.schema(batch.schema).parquet(rides)
-        before, seen = self._clock(batch_id - 1)
-        latest, arrived = batch.agg(F.max("latest"), F.max("arrived")).first()
+        before, seen = self._clock(BATCH_FOLDER.format(batch_id - 1))[:2] if batch_id else (-(1 << 62), -(1 << 62))
+        latest, arrived, first, last = batch.agg(F.max("latest"), F.max("arrived"), F.min("s.at"), F.max("s.at")).first()
         latest, arrived = max(before, latest or before), max(seen, arrived or seen)
+        if not path_exists(self.spark, self._folder("clock", batch_id)):
+            put_note(self.spark, self._folder("clock", batch_id), [latest, arrived, (first or 0) + self.limit, (last or 0) + self.limit])
         fired, now = before - self.delay, latest - self.delay  # watermarks before and after this batch
 
         due = F.col("s.at") + self.limit
@@ -82,28 +86,24 @@ class DueRides:
         waits = F.when(alone & (due > now), True).when(ended & ~new_start, False)
         judged = batch.select("ride_id", due.alias("due"), F.col("e.at").alias("ended_at"), reason.alias("reason"), waits.alias("waits"))
 
-        hours = self._hours()
-        for hour in [hour for hour in hours if hour < fired // HOUR_US]:
-            self.own.remove(f"{self.base}/due/hour={hour}")
-        judged.where("waits is not null").select("ride_id", "due", "waits", F.expr(f"due div {HOUR_US}").alias("hour")).write.mode(
-            "append").partitionBy("hour").parquet(f"{self.base}/due")
-        self.own.made.update(f"{self.base}/due/hour={hour}" for hour in set(self._hours()) - set(hours))
+        index = self.own.new(self._folder("due", batch_id))
+        judged.where("waits is not null").select("ride_id", "due", "waits").sortWithinPartitions("due").write.mode("overwrite").parquet(index)
         at_end = judged.where("reason is not null").select(
             "ride_id", F.when(F.col("reason") == "long", F.col("ended_at")).otherwise(F.col("due")).alias("at"), "reason")
         alerts = at_end.unionByName(self._timers(fired, now))
-        if not path_exists(self.spark, self._folder("clock", batch_id)):
-            put_note(self.spark, self._folder("clock", batch_id), [latest, arrived])
         alerts.select("ride_id", F.timestamp_micros("at").alias("alerted_at"), "reason").write.mode(
             "overwrite").parquet(self._folder("alerts", batch_id))  # last: it ends the batch
         self.own.remove(rides)
 
-    def _hours(self) -> list[int]:
-        """The hours in the index, counted since 1970."""
-        return [int(name.removeprefix("hour=")) for name in names_in(self.spark, f"{self.base}/due") if name.startswith("hour=")]
-
     def _timers(self, fired: int, now: int) -> DataFrame:
         """Rides whose timer lies between the two watermarks and that still wait."""
-        folders = [f"{self.base}/due/hour={hour}" for hour in self._hours() if fired // HOUR_US <= hour <= now // HOUR_US]
+        folders = []
+        for name in names_in(self.spark, f"{self.base}/due"):
+            first, last = self._clock(name)[2:]
+            if last <= fired:
+                self.own.remove(f"{self.base}/due/{name}")
+            elif first <= now:
+                folders.append(f"{self.base}/due/{name}")
         if not folders:
             return self.spark.createDataFrame([], "ride_id long, at long, reason string")
         index = self.spark.read.schema("ride_id long, due long, waits boolean").parquet(*folders)

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstream.operators.joins import START_COLUMNS, FARE_PAIR_COLUMNS
+from tripstream.operators.joins import FARE_PAIR_COLUMNS, START_COLUMNS, pairs_of, slot_events
 from tripstream.operators.watermarks import hour_closed
-from tripstream.schemas import FARE_EVENTS, RIDE_EVENTS
+from tripstream.schemas import BLOCK_WORDS, FARE_EVENTS, RIDE_EVENTS, WORD_EVENTS
 from tripstream.session import ensure_dir, run_dir
-from tripstream.sources import read_fares, read_rides
+from tripstream.sources import read_block_words, read_fares, read_rides, read_word_events
 from tripstream.sources.current import CurrentTable
 from tripstream.streaming.alerts import ALERT, DueRides, first_events
-from tripstream.streaming.replay import Feed, drive, replay
+from tripstream.streaming.replay import Feed, drive, replay, write_slice
+from tripstream.streaming.shared_state import BlockedWords, SlotBatches, words_and_blocks
 from tripstream.streaming.tagging import END_FOLDER, tag_stream, tagged_rows_path
 
 # Event time of the end-of-input control row: far beyond any real event, inside pandas range.
@@ -278,3 +279,83 @@ def rides_and_fares_restart(spark: SparkSession, data_dir: str, slices: int = 4,
     finally:
         running["q"].stop()
     return enrichment_table(spark, base).read()
+
+
+def waiting_in_checkpoint(spark: SparkSession, base: str) -> DataFrame:
+    """Rides that the stopped :func:`start_enrichment` has only one side of, read from its saved state.
+
+    ``side`` is what is there, 'ride' or 'fare'; ``waiting_since`` is when it arrived.
+    """
+    state = spark.read.format("statestore").load(f"{base}/checkpoint")
+    start, fare = state.schema["value"].dataType.fields  # the aggregates, which Spark names alike
+    named = T.StructType([T.StructField("start", start.dataType), T.StructField("fare", fare.dataType)])
+    state = state.select("key.ride_id", F.col("value").cast(named).alias("value"))
+    start, fare = F.col("value.start"), F.col("value.fare")
+    return state.where(start.isNull() | fare.isNull()).select(
+        "ride_id", F.when(fare.isNull(), "ride").otherwise("fare").alias("side"),
+        F.coalesce(start["_arr"], fare["_arr"]).alias("waiting_since"))
+
+
+# ---- consuming enrichment and live blocklist ----------------------------------------------
+
+def start_pairing(spark: SparkSession, base: str) -> StreamingQuery:
+    """Pair what lands in ``base``/rides and ``base``/fares, each match using up both rows, until all is read."""
+    rides = spark.readStream.schema(RIDE_EVENTS).parquet(f"{base}/rides")
+    fares = spark.readStream.schema(FARE_EVENTS).parquet(f"{base}/fares")
+    return (
+        slot_events(rides, fares).writeStream.foreachBatch(SlotBatches(f"{base}/results"))
+        .option("checkpointLocation", f"{base}/checkpoint").queryName("ride_fare_slots").trigger(availableNow=True).start()
+    )
+
+
+def rides_with_fares_consuming_stream(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """The consuming enrichment on live streams: the pairs of an unbroken run, however the streams are cut."""
+    base = _landing(spark, "consuming_stream", "rides", "fares")
+    feeds = [Feed(read_rides(spark, data_dir), f"{base}/rides"), Feed(read_fares(spark, data_dir), f"{base}/fares")]
+    replay(feeds, [[lambda: start_pairing(spark, base)]], slices)
+    return pairs_of(SlotBatches(f"{base}/results").results(spark))
+
+
+def enrichment_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that wait for their partner when the live enrichment stops, and when each partner came after its restart.
+
+    The job stops at 18:00 UTC on the day before the last fare arrives, having
+    taken what had arrived by then.  ``matched_at`` is null if a newer row took
+    the waiting one's place or no partner came.  All pairs are stored as well.
+    """
+    base = _landing(spark, "enrichment_state", "rides", "fares")
+    rides, fares = read_rides(spark, data_dir), read_fares(spark, data_dir)
+    last = fares.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
+    day = 24 * 3600 * 1_000_000
+    stop = (last // day - 1) * day + 18 * 3600 * 1_000_000
+    batches = SlotBatches(f"{base}/results")
+    for part in range(2):
+        for feed in (Feed(rides, f"{base}/rides"), Feed(fares, f"{base}/fares")):
+            write_slice(feed, [stop], part)
+        drive([lambda: start_pairing(spark, base)])
+        if part == 0:
+            waiting = batches.waiting(spark).select("ride_id", "side", F.col("arrived_at").alias("waiting_since"))
+    # A pair of a waiting row has its arrival time; rows that come after the stop have later ones.
+    came = batches.results(spark).where("matched_at is not null").select("ride_id", "side", F.col("arrived_at").alias("waiting_since"), "matched_at")
+    came = came.where(F.col("matched_at") >= F.timestamp_micros(F.lit(stop)))
+    return waiting.join(came, ["ride_id", "side", "waiting_since"], "left").select(
+        "ride_id", F.when(F.col("side") == 0, "ride").otherwise("fare").alias("side"), "waiting_since", "matched_at")
+
+
+def live_blocklist_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Words that no block had reached when they arrived; the query starts anew for each slice and knows all earlier blocks."""
+    base = _landing(spark, "live_blocklist", "words", "blocks")
+    blocks = read_block_words(spark, data_dir)
+    blocks.where("blocked_at is null").write.mode("append").parquet(f"{base}/blocks")  # these come before everything else
+
+    def screen():
+        words = spark.readStream.schema(WORD_EVENTS).parquet(f"{base}/words")
+        control = spark.readStream.schema(BLOCK_WORDS).parquet(f"{base}/blocks")
+        return (
+            words_and_blocks(words, control).writeStream.foreachBatch(BlockedWords(f"{base}/passed", f"{base}/blocked"))
+            .option("checkpointLocation", f"{base}/checkpoint").queryName("live_blocklist").trigger(availableNow=True).start()
+        )
+
+    timed = Feed(blocks.where("blocked_at is not null"), f"{base}/blocks", "blocked_at")
+    replay([timed, Feed(read_word_events(spark, data_dir), f"{base}/words")], [[screen]], slices)
+    return spark.read.schema(WORD_EVENTS).option("recursiveFileLookup", "true").parquet(f"{base}/passed")
