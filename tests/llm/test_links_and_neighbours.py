@@ -44,7 +44,7 @@ def test_neighbours_are_found_among_many_lists(spark):
         score = vectors @ vectors[query]
         score[query] = -np.inf
         hits += len(set(own.vec_id) & set(np.argsort(-score)[:20]))
-    assert hits >= 0.75 * 100 * 20  # 48 of these 1000 lists would hold about 0.6
+    assert hits >= 0.9 * 100 * 20
 
 
 def test_threads_follow_quotes(spark):
@@ -65,3 +65,9 @@ def test_copied_conversations_stay_apart(spark):
     found = threads.linked(spark.createDataFrame(mail, "message_id long, text string")).where("parent_id is not null")
     assert {r["message_id"]: r["parent_id"] for r in found.collect()} == {
         101: 100, 102: 101, 201: 200, 202: 201, 301: 300, 302: 301, 50_000: 300, 50_001: 300}
+
+
+def test_shorter_vectors_count_as_continued_with_zeros(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0, 5.0])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id = 0"), k=5).collect()
+    assert [(row["vec_id"], row["score"]) for row in found] == [(1, 3.0), (2, 3.0)]

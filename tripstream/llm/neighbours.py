@@ -9,6 +9,7 @@ farther away than the nearest one are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -100,8 +101,8 @@ def usable(vectors: pd.Series) -> np.ndarray:
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` rows of largest inner product for each query, ties to smaller ids, without the query itself."""
     out = []
-    for query, name in zip(queries, query_ids):
-        rough = vectors @ query
+    blocks = (queries[at:at + 256] @ vectors.T for at in range(0, len(queries), 256))
+    for rough, query, name in zip(chain.from_iterable(blocks), queries, query_ids):
         rough[ids == name] = -np.inf
         count = min(k, int((ids != name).sum()))
         if not count:
@@ -115,20 +116,42 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
         {"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def reach(graph: CentroidGraph, sample: np.ndarray, k: int, copies: int, copy_ratio: float, recall: float) -> tuple[int, float]:
+    """How many lists a query must read, and how much farther than the nearest one, to find ``recall`` of its neighbours.
+
+    Measured on 300 vectors of the sample against all of it.  In the whole table the
+    neighbours are nearer, and so easier to find.
+    """
+    rows = np.random.default_rng(3).permutation(len(sample))[:300]
+    count = min(k, len(sample) - 1)
+    if not count:
+        return 1, 1.0
+    lists, far = graph.nearest(graph.lifted(sample), max(copies, 16))
+    held = (far <= far[:, :1] * copy_ratio + 1e-9) & (np.arange(lists.shape[1]) < copies)
+    queries = sample[rows]
+    scores = queries @ sample.T
+    scores[np.arange(len(rows)), rows] = -np.inf
+    near = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+    away = np.sqrt(distances(np.c_[queries / np.sqrt((queries * queries).sum(1))[:, None], np.zeros(len(rows))], graph.centres))
+    place, row = away.argsort(1).argsort(1), np.arange(len(rows))[:, None, None]
+    first = np.where(held[near], place[row, lists[near]], len(graph.centres)).min(2)
+    ratio = np.where(held[near], away[row, lists[near]], np.inf).min(2) / np.maximum(away.min(1), 1e-9)[:, None]
+    share = (1 + recall) / 2  # either limit may lose half of what may be lost
+    return int(np.quantile(first, share)) + 1, float(np.quantile(ratio, share))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int = 250, sample: int = 20_000,
-            copies: int = 4, copy_ratio: float = 1.1, probes: int = 48, probe_share: float = 0.15,
-            probe_ratio: float = 1.5) -> DataFrame:
+            copies: int = 4, copy_ratio: float = 1.1, recall: float = 0.95) -> DataFrame:
     """For each query its ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` (long) and ``embedding``.  At most ``sample``
     vectors fit the centroids; all are indexed.  A vector goes to at most
     ``copies`` lists within ``copy_ratio`` of its nearest centroid's distance,
-    a query reads at most ``probes`` lists, or the share ``probe_share`` of all
-    lists if that is more, within ``probe_ratio``.  Where vectors have no common
-    directions, the neighbours of a query are spread over a share of the lists,
-    so a fixed number would find fewer of them as the table grows.  Lists and
+    a query reads as many lists, up to such a ratio, as finding the share ``recall``
+    of the neighbours takes (see ``reach``): few where vectors form groups, a large share
+    of all where they have no common directions.  Lists and
     their queries are split into slots of about SLOT rows.  Rows with a null id
-    or an unusable vector take no part, and equal rows count once.
+    or an unusable vector take no part, and equal rows count once.  Shorter vectors are continued with zeros.
     """
     spark = vectors.sparkSession
 
@@ -140,14 +163,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     shape = "vec_id long, embedding array<double>, length double"
     chosen = [f.where("vec_id is not null").selectExpr("vec_id", "cast(embedding as array<double>) embedding") for f in (vectors, queries)]
     stored, asked = (saved(frame.mapInPandas(valid, shape), "vectors") for frame in chosen)
-    total, longest = stored.agg(F.count("*"), F.max("length")).first()
+    width = F.size("embedding")
+    total, longest, least, most = stored.agg(F.count("*"), F.max("length"), F.min(width), F.max(width)).first()
+    shortest, widest = asked.agg(F.min(width), F.max(width)).first()
     empty = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], empty)
+    if len({least, most, shortest or most, widest or most}) > 1:
+        full = F.expr(f"concat(embedding, array_repeat(0d, {max(most, widest or 0)} - size(embedding)))")
+        stored, asked = stored.withColumn("embedding", full), asked.withColumn("embedding", full)
     rows = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()
     lists = min(-(-total // list_size), max(1, len(rows) // 8))
-    probes = max(probes, int(np.ceil(probe_share * lists)))
-    graph = spark.sparkContext.broadcast(CentroidGraph(np.stack(rows["embedding"]), lists, float(np.sqrt(longest))))
+    points = np.stack(rows["embedding"])
+    centroids = CentroidGraph(points, lists, float(np.sqrt(longest)))
+    probes, probe_ratio = reach(centroids, points, k, copies, copy_ratio, recall)
+    graph = spark.sparkContext.broadcast(centroids)
 
     def placed(width: int, ratio: float, query: bool):
         def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
