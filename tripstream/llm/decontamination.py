@@ -15,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstream.llm.storage import saved
+
 #: A-Z to a-z; every other ASCII character but digits and a-z to a space.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -134,14 +136,15 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int, text: str = "text", result: str = "hits",
-                        item_id: str = "item_id", item_text: str = "text", shard_chars: int = 20_000_000,
+                        item_id: str = "item_id", item_text: str = "text", shard_chars: int = 2_000_000,
                         with_rest: bool = False) -> DataFrame:
     """Add a struct column ``result``: ``n_words``, ``spans`` of hit words and the ``items`` found.
 
     ``spans`` lists first word and end, alternately.  A null text has no words,
     and items without words or id never show up in ``items``.  Items of more
     than ``shard_chars`` characters in all are matched in several passes, each
-    with an automaton of about that size.  ``with_rest`` adds ``rest``, the text
+    with an automaton of about that size, which takes some 136 bytes a character;
+    between the passes the documents are stored, so a worker holds one automaton at a time.  ``with_rest`` adds ``rest``, the text
     without its spans, to the struct; it is null where nothing was hit.
     """
     spark = docs.sparkSession
@@ -156,6 +159,8 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int, text
         spans, names = (f"{result}.spans", f"{result}.items") if shard else (
             F.lit(None).cast("array<long>"), F.lit(None).cast("array<string>"))
         docs = docs.withColumn(result, scan(text, spans, names))
+        if shard < shards - 1:
+            docs = saved(docs, "hits")
     return docs
 
 

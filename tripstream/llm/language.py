@@ -63,13 +63,14 @@ class LetterModel:
 
 
 def letter_model(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 4000) -> LetterModel:
-    """Fit on at most ``sample`` different labelled texts, those with the smallest hashes."""
+    """Fit on at most ``sample`` different labelled texts, those with the smallest hashes.
+
+    Without any labelled text the model knows no language.
+    """
     known = labelled.select(F.col(text).alias("text"), F.lower(language).alias("lang"), F.xxhash64(text).alias("hash"))
     known = known.where("text is not null and lang is not null")
     last = known.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
-    rows = known.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
-    if not rows:
-        raise ValueError("there is no labelled text to learn from")
+    rows = [] if last is None else known.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
     return LetterModel([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
@@ -98,6 +99,9 @@ def identified(rows: DataFrame, model: LetterModel, text: Column, declared: Colu
     known language do not count there.
     """
     languages = model.languages
+    if not languages:
+        return rows.select(F.struct(*(f"`{name}`" for name in keep or rows.columns)).alias("row"),
+                           F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")

@@ -117,9 +117,13 @@ def day(text: str, key: bytes) -> str:
     return sign.join({"y": f"{new.year}", "m": f"{new.month:02}", "d": f"{new.day:02}"}[part] for part in order)
 
 
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
+
 def phone(text: str, key: bytes) -> str:
-    """Permute the digits behind the country code."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
+    """Permute the digits behind the country code, however they are grouped."""
+    code = COUNTRY.match(text)
     start = code.end() if code else 0
     return text[:start] + letters_of_digits(text[start:], key, "phone")
 

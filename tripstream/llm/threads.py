@@ -83,7 +83,8 @@ def linked(messages: DataFrame, message_id: str = "message_id", text: str = "tex
 
     written = rows.select("range", "message_id", keys(0), F.lit(True).alias("written"))
     quoted = rows.where(F.size("levels") > 1).select("range", "message_id", keys(1), F.lit(False).alias("written"))
-    parents = latest_before(written.union(quoted).where("key.hash is not null")).groupBy("message_id").agg(
+    passages = saved(written.union(quoted).where("key.hash is not null"), "passages")  # hashed once, used twice
+    parents = latest_before(passages).groupBy("message_id").agg(
         F.min(F.struct("key.rank", (-F.col("original")).alias("latest"))).alias("match"))
     return rows.join(parents, "message_id", "left").select(
         "message_id", (-F.col("match.latest")).alias("parent_id"), F.get("levels", F.lit(0)).alias("text"))

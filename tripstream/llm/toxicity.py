@@ -190,14 +190,27 @@ class ToxicTagger:
         return out
 
 
+class SameScore:
+    """Stands in for a tagger where the labels don't differ: every text gets the same score and no spans."""
+
+    def __init__(self, value: float):
+        self.value = value
+
+    def score(self, texts: list[str]) -> list[tuple[float, list[int]]]:
+        return [(self.value, []) for _ in texts]
+
+
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-          sample: int = 1500) -> ToxicTagger:
-    """Fit on at most ``sample`` labelled documents of each class, picked by the hash of their id."""
+          sample: int = 1500) -> ToxicTagger | SameScore:
+    """Fit on at most ``sample`` labelled documents of each class, picked by the hash of their id.
+
+    If all labels say toxic, every text will score 1; without labels of a toxic text, 0.
+    """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("toxic"))
     known = known.where("doc_id is not null and toxic in (0, 1)").distinct()
     counts = dict(known.groupBy("toxic").count().collect())
     if len(counts) < 2:
-        raise ValueError("both labels are needed")
+        return SameScore(float(1 in counts))
     order = [F.xxhash64("doc_id"), "doc_id"]
     picked = known.where("toxic = 1").orderBy(*order).limit(sample).union(known.where("toxic = 0").orderBy(*order).limit(sample))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(picked), "doc_id")
@@ -206,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
                        counts[1] / (counts[0] + counts[1]))
 
 
-def with_toxicity(docs: DataFrame, tagger: ToxicTagger, text: str = "text", result: str = "toxicity") -> DataFrame:
+def with_toxicity(docs: DataFrame, tagger: ToxicTagger | SameScore, text: str = "text", result: str = "toxicity") -> DataFrame:
     """Add a struct column ``result`` with the ``score`` of the whole text and ``spans`` of toxic words.
 
     ``spans`` lists begin and end of each, in characters.  Null and empty texts
