@@ -12,9 +12,12 @@ from tripstream.llm import decontamination, language, packing, pseudonyms, queri
 from tripstream.llm.storage import saved
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def small_batches(spark: SparkSession) -> None:
     """Hand whole texts to Python workers in small groups, so that long ones fit into memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
+    spark.conf.set(BATCH_ROWS, "250")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Token ids of all documents, cut and placed into sequences of 2048 tokens."""
     small_batches(spark)
     return packing.pack(docs, queries.tokenizer("word_bpe_49k.json"), end_id=1, capacity=2048,
-                        table_words=80_000)
+                        table_words=200_000)
 
 
 STAGES = [
@@ -59,7 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = queries.table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name)
+    """Apply all stages to the documents and return the packed sequences; the session's settings stay as they were."""
+    docs, before = queries.table(spark, data_dir, "documents"), spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, data_dir), name)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs
