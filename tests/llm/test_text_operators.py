@@ -174,7 +174,8 @@ def test_texts_in_no_known_language_go(spark):
 def test_losses_come_from_exact_pair_counts(spark, monkeypatch):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(cross_entropy, "BLOCK", 3000)
+    monkeypatch.setattr(cross_entropy, "BLOCK", 9000)
+    monkeypatch.setattr(cross_entropy, "PART", 700)
     rng, plain = np.random.default_rng(4), Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     texts = [" ".join(f"{a}{b}" for a, b in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (800, 2))) for _ in range(60)] + ["", None]
     docs = docs_of(spark, texts)
@@ -221,3 +222,31 @@ def test_toxicity_finds_held_out_texts(spark):
     scores = [r["toxicity"]["score"] for r in rows]
     assert min(scores[120:200:4]) > 0.5 > 0.2 > max(s for i, s in enumerate(scores[:200]) if i % 4) and max(scores[200:]) < 0.2
     assert texts[120][slice(*rows[120]["toxicity"]["spans"])] == "dreckig"
+
+
+def test_tables_without_rows_or_labels(spark):
+    docs = docs_of(spark, ["some words", None])
+    none, labels = docs.limit(0), "doc_id long, toxic int"
+    assert language.in_known_language(none, language.letter_model(none)).count() == 0
+    assert language.in_known_language(docs, language.letter_model(none)).count() == 0
+    for given, score in (([], 0.0), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)):
+        scored = toxicity.with_toxicity(docs, toxicity.train(docs, spark.createDataFrame(given, labels)))
+        assert [row["toxicity"]["score"] for row in scored.collect()] == [score, score]
+
+
+def test_phone_numbers_are_linked_however_they_are_grouped():
+    """The numbers are made up for this test."""
+    forms = ["+1 555 010 9999", "+15550109999", "+1-555-010-9999"]
+    found = [pseudonyms.phone(text, KEY) for text in forms]
+    assert len({"".join(c for c in text if c.isdigit()) for text in found}) == 1
+    assert all(text.startswith("+1") for text in found) and found[0] != forms[0]
+    assert pseudonyms.phone("+4930123456", KEY).startswith("+49")
+
+
+def test_a_large_benchmark_is_matched_in_parts(spark):
+    items = [(f"item {i}", " ".join(f"w{i}x{j}" for j in range(30))) for i in range(12)]
+    docs = docs_of(spark, [f"before {items[i][1]} after {items[i - 1][1][:60]}" for i in range(12)])
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole, parts = (sorted((row["doc_id"], row["hits"]["spans"], row["hits"]["items"]) for row in decontamination.with_benchmark_hits(
+        docs, benchmark, window=10, shard_chars=chars).collect()) for chars in (1_000_000, 500))
+    assert whole == parts and all(row[1] for row in whole)
