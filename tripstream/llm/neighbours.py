@@ -98,16 +98,28 @@ def usable(vectors: pd.Series) -> np.ndarray:
                      for v in vectors], bool)
 
 
-def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` rows of largest inner product for each query, ties to smaller ids, without the query itself."""
+def least_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th largest inner product of each query with these rows but itself: no row of its result can score less."""
+    if len(ids) <= k:
+        return np.full(len(queries), -np.inf)
+    scores = queries @ vectors.T
+    scores[query_ids[:, None] == ids] = -np.inf
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
+def best(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` rows of largest inner product for each query, ties to smaller ids, without the query itself.
+
+    Rows below the query's ``least`` score are left out.
+    """
     out = []
     blocks = (queries[at:at + 256] @ vectors.T for at in range(0, len(queries), 256))
-    for rough, query, name in zip(chain.from_iterable(blocks), queries, query_ids):
+    for rough, query, name, low in zip(chain.from_iterable(blocks), queries, query_ids, least):
         rough[ids == name] = -np.inf
         count = min(k, int((ids != name).sum()))
         if not count:
             continue
-        edge = np.partition(rough, len(rough) - count)[len(rough) - count]
+        edge = max(low, np.partition(rough, len(rough) - count)[len(rough) - count])
         near = np.flatnonzero(rough >= edge - 1e-9 * max(1.0, abs(edge)))
         score = (vectors[near] * query).sum(1)  # the same order of sums for each row, so equal vectors tie
         order = np.lexsort((ids[near], -score))[:count]
@@ -172,20 +184,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     if len({least, most, shortest or most, widest or most}) > 1:
         full = F.expr(f"concat(embedding, array_repeat(0d, {max(most, widest or 0)} - size(embedding)))")
         stored, asked = stored.withColumn("embedding", full), asked.withColumn("embedding", full)
-    rows = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()
+    rows = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "embedding").toPandas()
     lists = min(-(-total // list_size), max(1, len(rows) // 8))
     points = np.stack(rows["embedding"])
     centroids = CentroidGraph(points, lists, float(np.sqrt(longest)))
     probes, probe_ratio = reach(centroids, points, k, copies, copy_ratio, recall)
-    graph = spark.sparkContext.broadcast(centroids)
+    graph, known = spark.sparkContext.broadcast(centroids), spark.sparkContext.broadcast((points, rows["vec_id"].to_numpy()))
 
     def placed(width: int, ratio: float, query: bool):
         def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for at in range(0, len(frame), 1024):
                     part = frame.iloc[at:at + 1024]
-                    points = np.stack(part["embedding"])
-                    if query:  # only the direction of a query matters
+                    points, least = np.stack(part["embedding"]), np.zeros(len(part))
+                    if query:
+                        least = least_scores(points, part["vec_id"].to_numpy(), *known.value, k)
+                        # only the direction of a query matters
                         points = np.c_[points / np.sqrt((points * points).sum(1))[:, None], np.zeros(len(points))]
                     else:
                         points = graph.value.lifted(points)
@@ -194,10 +208,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
                     keep = ((far <= far[:, :1] * ratio + 1e-9) | query & (column < LEAST)) & (column < width)
                     row, column = np.nonzero(keep)
                     yield pd.DataFrame({"list": found[row, column], "vec_id": part["vec_id"].to_numpy()[row],
-                                        "embedding": part["embedding"].to_numpy()[row]})
+                                        "embedding": part["embedding"].to_numpy()[row], "least": least[row]})
         return place
 
-    shape = "list long, vec_id long, embedding array<double>"
+    shape = "list long, vec_id long, embedding array<double>, least double"
     postings = saved(stored.mapInPandas(placed(copies, copy_ratio, False), shape), "postings")
     probed = saved(asked.mapInPandas(placed(probes, probe_ratio, True), shape), "probes")
 
@@ -207,16 +221,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, list_size: int
     sizes = F.broadcast(slots(postings, "parts").join(slots(probed, "blocks"), "list"))  # a row for each centroid
     part, block = F.expr("pmod(xxhash64(vec_id), parts)"), F.expr("pmod(xxhash64(vec_id), blocks)")
     left = postings.join(sizes, "list").select("list", part.alias("part"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), "vec_id", "embedding")
-    right = probed.join(sizes, "list").select("list", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), block.alias("block"), "vec_id", "embedding")
+    right = probed.join(sizes, "list").select("list", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), block.alias("block"), "vec_id", "embedding", "least")
 
     def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
         if not len(stored_rows) or not len(asked_rows):
-            return best(np.empty((0, 1)), np.empty(0), np.empty((0, 1)), np.empty(0), k)
-        return best(np.stack(asked_rows["embedding"]), asked_rows["vec_id"].to_numpy(),
+            return best(np.empty((0, 1)), np.empty(0), np.empty(0), np.empty((0, 1)), np.empty(0), k)
+        return best(np.stack(asked_rows["embedding"]), asked_rows["vec_id"].to_numpy(), asked_rows["least"].to_numpy(),
                     np.stack(stored_rows["embedding"]), stored_rows["vec_id"].to_numpy(), k)
 
+    def sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The best rows of the sample, which are the least that a query gets."""
+        for frame in frames:
+            if len(frame):
+                yield best(np.stack(frame["embedding"]), frame["vec_id"].to_numpy(), np.full(len(frame), -np.inf), *known.value, k)
+
     by = ["list", "part", "block"]
-    found = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInPandas(search, "query_id long, vec_id long, score double")
+    shape = "query_id long, vec_id long, score double"
+    found = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInPandas(search, shape).union(asked.mapInPandas(sampled, shape))
     order = "row_number() over (partition by query_id order by score desc, vec_id)"
     ranked = found.distinct().withColumn("rank", F.expr(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
