@@ -5,7 +5,7 @@ Each entry maps a job name to a function ``(spark, data_dir) -> DataFrame``.
 
 from __future__ import annotations
 
-from tripstream.plans import demos, feeds, labs, reports, trips
+from tripstream.plans import demos, feeds, fleet, labs, reports, trips
 from tripstream.streaming import jobs as streams
 
 JOBS = {
@@ -79,6 +79,9 @@ JOBS = {
     "taxi_empty_runs_job": trips.taxi_empty_runs_job,
     "fleet_load_job": trips.fleet_load_job,
     "travel_time_job": trips.travel_time_job,
+    "driver_payout_job": fleet.driver_payout_job,
+    "demand_forecast_job": fleet.demand_forecast_job,
+    "ride_pooling_job": fleet.ride_pooling_job,
     "rides_in_event_order": reports.rides_in_event_order,
     "hourly_active_drivers_approx": reports.hourly_active_drivers_approx,
     "running_ride_count_stream": streams.running_ride_count_stream,
