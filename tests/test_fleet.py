@@ -121,3 +121,15 @@ def test_pooling_takes_the_closest_pairs_first(spark, crowd, few):
     want = greedy_partners(rows)
     assert len(got) == len(want) and {r.ride_id: r.partner_id for r in got} == want
     assert 50 < sum(p is not None for p in want.values()) < 400
+
+
+def test_few_rides_reach_into_several_cells(spark):
+    rng = random.Random(4)
+
+    def point():
+        return rng.uniform(-74.04, -73.71), rng.uniform(40.51, 40.99)
+
+    rows = [ride(i, True, minutes(rng.uniform(0, DAY)), start=point(), end=point()) for i in range(2_000)]
+    rides = pooling.city_rides(rides_df(spark, rows))
+    assert rides.count() == 2_000
+    assert 2_000 < pooling.in_reach(rides, pooling.WAIT_US).count() < 4.5 * 2_000
