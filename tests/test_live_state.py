@@ -14,6 +14,7 @@ from tripstream.functions.time import micros
 from tripstream.operators.prefix import prior_max
 from tripstream.operators.watermarks import late_fares
 from tripstream.schemas import BLOCK_WORDS, WORD_EVENTS
+from tripstream.session import names_in, shared_dir
 from tripstream.streaming import jobs
 
 DAY = 24 * 60
@@ -75,6 +76,15 @@ def test_alerts_equal_a_row_by_row_calculation(spark, feeds, slices):
     assert len(rows) == len({row["ride_id"] for row in rows}) and {row["reason"] for row in rows} == {"long", "timer"}
 
 
+def test_end_of_input_is_judged_with_the_last_slice(spark, feeds):
+    runs = f"{shared_dir(spark)}/tripstream/long_ride_alerts_eager"
+    before = set(names_in(spark, runs))
+    jobs.long_ride_alerts_eager(spark, feeds[0], 2)
+    (run,) = set(names_in(spark, runs)) - before
+    assert len(names_in(spark, f"{runs}/{run}/job/alerts")) == 2
+    assert set(spark.read.parquet(f"{runs}/{run}/landing").columns) == {"ride_id", "is_start", "event_time", "arrived_at"}
+
+
 def run_slots(rides, fares, stop=None):
     """Pairs of a run with one slot a side, and what is in the slots at ``stop``."""
     events = [(row[-1], 0, row[0], row[2]) for row in rides if row[1]] + [(row[-1], 1, row[0], row[5]) for row in fares]

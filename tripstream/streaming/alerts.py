@@ -37,9 +37,10 @@ def first_events(tagged: DataFrame) -> DataFrame:
 
     Times are microseconds.  As a stream, a ride comes out of each batch that has a row of it.
     """
-    event = F.struct(micros("arrived_at").alias("arrived"), micros("event_time").alias("at"), micros("watermark").alias("watermark"))
+    start = F.struct(micros("arrived_at").alias("arrived"), micros("event_time").alias("at"))
+    end = F.struct(micros("arrived_at").alias("arrived"), micros("event_time").alias("at"), micros("watermark").alias("watermark"))
     return tagged.where(F.col("event_time").isNotNull()).groupBy("ride_id").agg(
-        F.min(F.when(F.col("is_start"), event)).alias("s"), F.min(F.when(~F.col("is_start"), event)).alias("e"),
+        F.min(F.when(F.col("is_start"), start)).alias("s"), F.min(F.when(~F.col("is_start"), end)).alias("e"),
         F.max(micros("event_time")).alias("latest"), F.max(micros("arrived_at")).alias("arrived"))
 
 

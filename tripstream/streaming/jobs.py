@@ -176,12 +176,15 @@ def _alert_stream(spark: SparkSession, data_dir: str, name: str, slices: int) ->
             .option("checkpointLocation", f"{base}/ck_judge").queryName(name).trigger(availableNow=True).start()
         )
 
-    replay([Feed(read_rides(spark, data_dir), f"{base}/landing")], [[tag], [judge]], slices)
-    end = _end_marker(spark, _with_watermark_schema(rides), {
-        "ride_id": -1, "is_start": False, "event_time": END_OF_INPUT, "arrived_at": END_OF_INPUT,
-    })
-    end.write.mode("overwrite").parquet(f"{rows}/{END_FOLDER}")
-    drive([judge])
+    def end():
+        # Judged together with the last slice, so that the state of all rides isn't loaded once more for it.
+        marker = _end_marker(spark, _with_watermark_schema(rides), {
+            "ride_id": -1, "is_start": False, "event_time": END_OF_INPUT, "arrived_at": END_OF_INPUT,
+        })
+        marker.write.mode("overwrite").parquet(f"{rows}/{END_FOLDER}")
+
+    feed = Feed(read_rides(spark, data_dir).select(*rides.names), f"{base}/landing")
+    replay([feed], [[tag], [judge]], slices, before_last=end)
     return spark.read.schema(ALERT).option("recursiveFileLookup", "true").parquet(f"{base}/job/alerts")
 
 

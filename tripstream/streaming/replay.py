@@ -76,17 +76,20 @@ def drive(queries: Sequence[StreamingQuery | Callable[[], StreamingQuery]]) -> N
 
 
 def replay(feeds: Sequence[Feed], stages: Sequence[Sequence[StreamingQuery | Callable[[], StreamingQuery]]], slices: int = 4,
-           before_each=None) -> None:
+           before_each=None, before_last=None) -> None:
     """Write the feeds slice by slice and run the query stages after each slice.
 
     ``stages`` are run in order after every slice (a later stage reads what
-    an earlier one wrote).  ``before_each`` is called with the slice index.
+    an earlier one wrote).  ``before_each`` is called with the slice index,
+    ``before_last`` once before the last slice.
     """
     bounds = arrival_bounds(feeds, slices)
     count = len(bounds) + 1
     for i in range(count):
         if before_each:
             before_each(i)
+        if before_last and i == count - 1:
+            before_last()
         for feed in feeds:
             write_slice(feed, bounds, i)
         for stage in stages:
