@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import fare, fares_df, minutes, ride, rides_df
+from tests.helpers import fare, fares_df, keyed_df, minutes, ride, rides_df
 from tripstream.operators.dedup import ride_pairs
 from tripstream.plans.feeds import fares_before, merged_ride_pairs, sink_roundtrip
 from tripstream.session import get_note
@@ -118,3 +120,17 @@ def test_times_do_not_shift_where_clocks_change(spark, tmp_path, monkeypatch):
 
 def test_a_missing_note_is_none(spark, tmp_path):
     assert get_note(spark, str(tmp_path / "none")) is None
+
+
+def test_stored_running_texts_take_room_for_what_each_row_adds(spark, tmp_path):
+    rows = [(n, "a", minutes(n / 10), n * 7919 % 1000, minutes(n / 10)) for n in range(5000)]
+    keyed_df(spark, rows).write.parquet(f"{tmp_path}/keyed_events.parquet")
+    out = f"{tmp_path}/out"
+    subprocess.run([sys.executable, "-m", "tripstream", "running_concat", str(tmp_path), out], check=True, timeout=300,
+                   cwd=os.path.dirname(os.path.dirname(__file__)), env=os.environ | {"TRIPSTREAM_DRIVER_MEMORY": "2g"})
+    want, text = {}, {}
+    for n, key, at, value, _ in rows:
+        text[at.date()] = text.get(at.date(), "") + str(value)
+        want[n] = (key, text[at.date()])
+    assert {row["event_id"]: (row["key"], row["concat"]) for row in spark.read.parquet(out).collect()} == want
+    assert sum(os.path.getsize(path) for path in files(out)) < 200 * len(rows)

@@ -11,6 +11,10 @@ import sys
 
 from tripstream.plans.catalog import JOBS
 from tripstream.session import local_session
+from tripstream.sources import write_growing_texts, write_table
+
+#: Jobs whose texts grow from row to row.
+GROWING_TEXTS = {"running_concat"}
 
 
 def main(argv: list[str]) -> int:
@@ -26,7 +30,8 @@ def main(argv: list[str]) -> int:
     spark = local_session("tripstream-cli")
     result = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.parquet(argv[2])
+        write = write_growing_texts if argv[0] in GROWING_TEXTS else write_table
+        write(result, argv[2])
     else:
         result.show(20, truncate=False)
     spark.stop()

@@ -11,7 +11,7 @@ from tripstream.sources.feeds import (
     read_word_events,
     split_valid,
 )
-from tripstream.sources.sinks import read_table, replace_table, write_lines, write_table
+from tripstream.sources.sinks import read_table, replace_table, write_growing_texts, write_lines, write_table
 
 __all__ = [
     "feed_path",
@@ -25,6 +25,7 @@ __all__ = [
     "split_valid",
     "read_table",
     "replace_table",
+    "write_growing_texts",
     "write_lines",
     "write_table",
 ]
